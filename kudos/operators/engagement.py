@@ -65,7 +65,7 @@ def top_photos(posts: DataFrame, k: int = 10) -> DataFrame:
     at most k rows per partition, so no task sees more than its own share.
     """
     best = photo_impact(posts).orderBy(F.desc("impact"), F.asc("photo_id")).limit(k)
-    return _rank_small(best, [F.desc("impact"), F.asc("photo_id")]).select(
+    return rank_rows(best, [F.desc("impact"), F.asc("photo_id")]).select(
         "rank", "photo_id", "impact"
     )
 
@@ -85,7 +85,7 @@ def top_hour(posts: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     return hour_impact(posts, zone).orderBy(F.desc("impact"), F.asc("hour")).limit(1)
 
 
-def _rank_small(df: DataFrame, order) -> DataFrame:
+def rank_rows(df: DataFrame, order) -> DataFrame:
     """Number the rows of an already limited (k-row) result 1..k."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

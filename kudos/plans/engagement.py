@@ -249,3 +249,9 @@ FROM (SELECT *, min(unix_time) OVER (PARTITION BY photo_id) AS first_time
       FROM photo_posts WHERE unix_time IS NOT NULL)
 WHERE unix_time > first_time
 """
+
+HOURLY_WINDOWS_SQL = f"""
+SELECT unix_time - (unix_time % 3600 + 3600) % 3600 AS window_start,
+       count(*) AS posts, CAST(sum({_IMPACT}) AS BIGINT) AS impact
+FROM photo_posts WHERE {_COUNTED} AND unix_time IS NOT NULL GROUP BY 1
+"""

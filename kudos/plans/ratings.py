@@ -180,3 +180,13 @@ SELECT * FROM (
   FROM movie_ratings r)
 WHERE reason IS NOT NULL
 """
+
+STREAM_MOVIE_AVERAGE_SQL = f"""
+SELECT movie_id, count(*) AS rating_count, sum(rating) AS rating_sum,
+       {_round2('sum(rating)', 'count(*)')} AS avg_rating
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
+DEDUP_RATINGS_SQL = """
+SELECT DISTINCT movie_id, customer_id, rating, rated_on FROM movie_ratings
+"""
