@@ -25,12 +25,3 @@ def join_small(
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
-
-
-def fail_when(condition: F.Column, message: F.Column) -> F.Column:
-    """Boolean that is true for every row, failing the query where ``condition`` holds.
-
-    Strict jobs filter on it: every row passes, but the job aborts with
-    ``message`` as soon as an offending row is evaluated, with no extra pass.
-    """
-    return F.when(condition, F.raise_error(message)).isNull()

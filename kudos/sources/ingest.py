@@ -30,7 +30,6 @@ from kudos.functions.fields import (
     to_long,
     unquote_text,
 )
-from kudos.operators.common import fail_when
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "value", "reason")
 
@@ -83,7 +82,10 @@ def well_formed(classified: DataFrame, strict: bool = False) -> DataFrame:
             F.col("reason"),
             F.lit(")"),
         )
-        classified = classified.where(fail_when(F.col("reason").isNotNull(), message))
+        # No row is filtered out: every line's fields are evaluated by the
+        # consumer, and a malformed line raises there instead of being skipped.
+        failing = F.when(F.col("reason").isNotNull(), F.raise_error(message))
+        return classified.withColumn("fields", F.coalesce(failing, F.col("fields")))
     return classified.where(F.col("reason").isNull())
 
 
