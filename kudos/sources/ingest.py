@@ -48,8 +48,12 @@ def classify_lines(
     integer_fields: Sequence[int] = (),
     decimal_fields: Sequence[int] = (),
 ) -> DataFrame:
-    """Add ``fields`` (array of field texts) and ``reason`` (null when well-formed)."""
-    fields = split_fields(F.col("value"))
+    """Add ``fields`` (array of field texts) and ``reason`` (null when well-formed).
+
+    The split runs once per line: it is produced by a one-row generator, which
+    the optimizer never inlines into the checks or the filters that use it.
+    """
+    fields = F.explode(F.array(split_fields(F.col("value"))))
     checks = [is_integer_text(field(F.col("fields"), i)) for i in integer_fields]
     checks += [is_decimal_text(field(F.col("fields"), i)) for i in decimal_fields]
     numbers_ok = reduce(lambda a, b: a & b, checks, F.lit(True))
@@ -58,7 +62,7 @@ def classify_lines(
         .when(F.size("fields") < min_fields, F.lit("too_few_fields"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    return lines.withColumn("fields", fields).withColumn("reason", reason)
+    return lines.select("*", fields.alias("fields")).withColumn("reason", reason)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
