@@ -35,6 +35,12 @@ def group_pairs(
     ``members`` must hold distinct ``(group_cols, member)`` rows.
     """
     groups = list(group_cols)
+    # Null keys never pair.  Filtering them here also makes both sides of the
+    # self-join the same plan, so Spark reuses one exchange for both.
+    present = F.col(member).isNotNull()
+    for g in groups:
+        present = present & F.col(g).isNotNull()
+    members = members.where(present)
     sizes = members.groupBy(*groups).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")
     )
