@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +18,13 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after checking its size.
 
-    The row count of ``small`` is measured first (one cheap job over an
-    already aggregated or catalogue-sized table).  Within ``max_rows`` the
-    small side is broadcast so the big side is not shuffled; beyond it a
-    normal shuffle join is planned and adaptive execution handles skew.
+    The small side is cached and counted first, so the count and the later
+    broadcast share one computation.  Within ``max_rows`` it is broadcast and
+    the big side is not shuffled; beyond it the cache is dropped, a normal
+    shuffle join is planned and adaptive execution handles skew.
     """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
+    small.unpersist()
     return big.join(small, on, how)

@@ -192,12 +192,13 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 500
 ) -> DataFrame:
     """Weighted PageRank of the undirected graph; ranks sum to 1.
 
     Power iteration of rank(v) = (1 - d)/N + d * sum_u rank(u) w(u,v) / s(u),
-    stopped when the largest relative change of a round is below ``tol``.
+    stopped when the largest relative change of a round is below ``tol``;
+    the remaining error is then below about ``tol * d / (1 - d)``.
     Every node has an edge, so no rank mass is lost to dangling nodes.
     """
     adj = both_directions(edges)
@@ -279,7 +280,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 # --- communities -------------------------------------------------------------
 
 
-def label_propagation(edges: DataFrame, rounds: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame, rounds: int = 20) -> DataFrame:
     """Communities by weighted label propagation.
 
     Every node starts in its own community.  In each round half of the nodes

@@ -28,6 +28,11 @@ def photo_impact(spark: SparkSession, folder: str) -> DataFrame:
     return eng.photo_impact(_posts(spark, folder))
 
 
+def sorted_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Photo totals in ascending photo order (a range-partitioned global sort)."""
+    return eng.sorted_photo_impact(_posts(spark, folder))
+
+
 def hour_impact(spark: SparkSession, folder: str) -> DataFrame:
     return eng.hour_impact(_posts(spark, folder))
 
@@ -134,6 +139,10 @@ SELECT photo_id, CAST(sum({_IMPACT}) AS BIGINT) AS impact
 FROM photo_posts WHERE {_COUNTED} GROUP BY photo_id
 """
 
+SORTED_TOTALS_SQL = f"""
+SELECT photo_id, impact FROM ({PHOTO_IMPACT_SQL}) ORDER BY photo_id
+"""
+
 HOUR_IMPACT_SQL = f"""
 SELECT CAST(hour({_NY_CLOCK}) AS INTEGER) AS hour, CAST(sum({_IMPACT}) AS BIGINT) AS impact
 FROM photo_posts WHERE {_COUNTED} AND unix_time IS NOT NULL GROUP BY 1

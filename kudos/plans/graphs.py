@@ -86,6 +86,11 @@ def predecessor_weights(spark: SparkSession, folder: str) -> DataFrame:
     return graph.predecessor_weights(_rating_lines(spark, folder))
 
 
+def predecessor_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Predecessor pairs yielded by at least two lines, sentinel included."""
+    return graph.predecessor_graph(_rating_lines(spark, folder), min_weight=2)
+
+
 def customer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     edges = graph.predecessor_graph(_rating_lines(spark, folder), min_weight=2).where(
         ~((F.col("src") == 0) & (F.col("dst") == 0))
@@ -182,3 +187,7 @@ FROM good g JOIN pred p ON p.customer_id = g.customer_id
 PREDECESSOR_WEIGHTS_SQL = f"""
 SELECT src, dst, count(*) AS weight FROM ({PREDECESSOR_PAIRS_SQL}) GROUP BY src, dst
 """
+
+PREDECESSOR_GRAPH_SQL = f"""
+SELECT src, dst, weight FROM ({PREDECESSOR_WEIGHTS_SQL}) WHERE weight >= 2
+"""

@@ -52,3 +52,9 @@ def test_null_filter_pushed_to_scan(spark):
 def test_per_board_top_k_limits_before_shuffle(spark):
     df = engagement.top_photos_per_board(spark, scale_folder("sf0.01"))
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_sorted_totals_come_back_in_order(spark):
+    rows = engagement.sorted_totals(spark, scale_folder("sf0.01")).collect()
+    ids = [r.photo_id for r in rows]
+    assert ids == sorted(ids) and len(ids) == len(set(ids))
