@@ -9,9 +9,12 @@ grid of 0.005.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kudos.operators import quality, ratings as rt, recommend, sketches
+from kudos.session import checkpoint_dir
 from kudos.sources.tables import read_table
 
 
@@ -80,7 +83,9 @@ def approx_movie_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.rating_prediction(_ratings(spark, folder))
+    """Held-out predictions; the fitted model is saved under the checkpoint folder."""
+    model_path = f"{checkpoint_dir(spark).rstrip('/')}/kudos-models/rating-{uuid.uuid4().hex}"
+    return recommend.rating_prediction(_ratings(spark, folder), model_path=model_path)
 
 
 def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:

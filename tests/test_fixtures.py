@@ -194,3 +194,26 @@ def test_predecessor_pairs_match_brute_force(spark):
         assert got[(f, n)] == expect
     weights = graph.predecessor_weights(df).agg(F.sum("weight")).first()[0]
     assert weights == len(rows)
+
+
+def test_command_line_writes_report_and_quarantine(spark, scratch):
+    from kudos.__main__ import main
+
+    src = os.path.join(scratch, "posts")
+    _write(src, "posts.csv", POST_LINES + ["oops"])
+    main(["photo_impact", src])
+    assert [r.line for r in read_report(spark, f"{src}-photo_impact-report").collect()] == [
+        "2 3",
+        "7 21",
+        "10 21",
+    ]
+    q = spark.read.parquet(f"{src}-photo_impact-quarantine").collect()
+    assert [(r.line_no, r.reason) for r in q] == [(7, "too_few_fields")]
+
+
+def test_write_table_keeps_rows(spark, scratch):
+    from kudos.plans.outputs import write_table
+
+    df = spark.range(100).selectExpr("id % 7 AS customer_id", "id AS movie_id")
+    write_table(df, os.path.join(scratch, "t"), keys=["customer_id", "movie_id"], files=3)
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 100
