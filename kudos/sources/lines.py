@@ -32,17 +32,28 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` and ``value``.  A trailing line terminator does not create an
     extra empty line; blank lines inside a file are kept.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "value",
-        )
+    scan = spark.read.option("recursiveFileLookup", "true").text(path)
+    return number_lines(with_file_columns(scan))
+
+
+def with_file_columns(text: DataFrame) -> DataFrame:
+    """File path, name and split start of every row of a text scan."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
     )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Add per-file line numbers to rows straight from a text scan.
+
+    ``scanned`` must come directly from the scan (no shuffle in between), with
+    the columns of :func:`with_file_columns`, and hold whole files - as a
+    batch read or one micro-batch of a file stream does.
+    """
+    raw = scanned.withColumn("row_id", F.monotonically_increasing_id())
     # Rows of one split are contiguous in one scan task, so their ids are
     # consecutive.  One row per split: its first id and its row count.
     splits = raw.groupBy("file_path", "block_start").agg(

@@ -22,6 +22,7 @@ from kudos.functions.columns import NEW_YORK, local_hour, round_half_up
 from kudos.operators.engagement import rank_rows, scored
 from kudos.operators.ratings import latest_ratings
 from kudos.sources import ingest as ing
+from kudos.sources.lines import number_lines, with_file_columns
 from kudos.streaming.sinks import (
     batch_writer,
     read_all,
@@ -51,6 +52,17 @@ def stream_files(
     return reader.parquet(source)
 
 
+def stream_text_files(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of raw text lines from files landing in ``source``, with the
+    file columns needed to number lines inside each micro-batch."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return with_file_columns(reader.text(source))
+
+
 def _start(df: DataFrame, write, checkpoint: str, mode: str, available_now: bool, name: str):
     writer = (
         df.writeStream.outputMode(mode)
@@ -186,6 +198,9 @@ def read_dedup_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 def _ingest_writer(rows_table: str, quarantine_table: str, classify, typed):
     def write(lines: DataFrame, batch_id: int) -> None:
+        if "line_no" not in lines.columns:
+            # Raw text: a micro-batch holds whole files, so lines are numbered here.
+            lines = number_lines(lines)
         classified = classify(lines.select("file_name", "line_no", "value"))
         write_batch(typed(ing.well_formed(classified)), rows_table, batch_id)
         write_batch(ing.quarantine(classified), quarantine_table, batch_id)
@@ -200,7 +215,11 @@ def start_ingest_post_lines(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Parse arriving post lines into typed rows and quarantined lines."""
+    """Parse arriving post lines into typed rows and quarantined lines.
+
+    ``lines`` is a stream of a lines table (file_name, line_no, value) or of
+    raw text files from :func:`stream_text_files`.
+    """
     write = _ingest_writer(rows_table, quarantine_table, ing.classify_post_lines, ing.typed_posts)
     return _start(lines, write, checkpoint, "append", available_now, "ingest_post_lines")
 

@@ -114,3 +114,24 @@ def test_replayed_batch_overwrites_its_own_output(spark, scratch):
     write_batch(df, table, 0)
     write_batch(df, table, 0)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_ingest_raw_text_stream_numbers_lines(spark, scratch):
+    landing = os.path.join(scratch, "text")
+    os.makedirs(landing)
+    # Made-up landed files arriving one after another.
+    files = {
+        "a.csv": ["1,100,t,b,1,2,3", "", "2,200,\"x, y\",b,4,5,6"],
+        "b.csv": ["photo,posted,title,board,ups,downs,comments", "3,300,t,c,7,8,9"],
+    }
+    rows, quarantine = os.path.join(scratch, "rows"), os.path.join(scratch, "q")
+    ckpt = os.path.join(scratch, "ckpt")
+    for name, lines in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        stream = sj.stream_text_files(spark, landing, max_files_per_trigger=1)
+        sj.start_ingest_post_lines(stream, rows, quarantine, ckpt, available_now=True).awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.photo_id, r.title) for r in sj.read_all(spark, rows).collect())
+    assert got == [("a.csv", 1, 1, "t"), ("a.csv", 3, 2, "x, y"), ("b.csv", 2, 3, "t")]
+    bad = sorted((r.file_name, r.line_no, r.reason) for r in sj.read_all(spark, quarantine).collect())
+    assert bad == [("a.csv", 2, "too_few_fields"), ("b.csv", 1, "bad_number")]
