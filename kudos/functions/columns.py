@@ -33,30 +33,37 @@ def impact(
     return _col(upvotes) + _col(downvotes) + _col(comments)
 
 
-def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
-    """Wall-clock time (TIMESTAMP_NTZ) in ``zone`` at the given epoch second.
+def local_seconds(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
+    """Seconds since 1970-01-01 00:00 on the ``zone`` wall clock at the given instant.
 
-    The instant is built as a zone-less UTC timestamp and converted with the
-    zone's rules, so daylight saving is followed and the session time zone
-    plays no part.
+    ``from_utc_timestamp`` shifts the instant by the zone's offset in force
+    at that instant (so daylight saving is followed), and ``unix_seconds``
+    reads the shifted value back as a number.  Neither step looks at the
+    session time zone, and both are cheap arithmetic on the zone rules.
     """
-    utc = F.timestamp_add("SECOND", _col(epoch_seconds), F.expr(_EPOCH_NTZ))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_seconds)), zone)
+    return F.unix_seconds(shifted)
+
+
+def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
+    """Wall-clock time (TIMESTAMP_NTZ) in ``zone`` at the given epoch second."""
+    return F.timestamp_add("SECOND", local_seconds(epoch_seconds, zone), F.expr(_EPOCH_NTZ))
 
 
 def local_hour(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     """Hour of day 0-23 on the ``zone`` wall clock (null for a null time)."""
-    return F.hour(local_wall_clock(epoch_seconds, zone))
+    return (F.pmod(local_seconds(epoch_seconds, zone), F.lit(86400)) / 3600).cast("int")
 
 
 def local_date(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     """Calendar date on the ``zone`` wall clock."""
-    return F.to_date(local_wall_clock(epoch_seconds, zone))
+    days = F.floor(local_seconds(epoch_seconds, zone) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def local_weekday(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     """ISO weekday on the ``zone`` wall clock: 1 = Monday ... 7 = Sunday."""
-    return F.weekday(local_wall_clock(epoch_seconds, zone)) + F.lit(1)
+    return F.weekday(local_date(epoch_seconds, zone)) + F.lit(1)
 
 
 def normalize_board(board: Column | str = "board") -> Column:

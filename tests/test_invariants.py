@@ -55,3 +55,32 @@ def test_dedup_never_grows(spark, folder):
     posts = read_table(spark, folder, "photo_posts")
     assert engagement.photo_impact_dedup(posts).count() <= engagement.photo_impact(posts).count()
     assert engagement.dedup_posts(posts).count() == posts.distinct().count()
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata", "Pacific/Chatham"])
+def test_local_clock_ignores_session_zone(spark, zone):
+    from kudos.functions.columns import local_date, local_hour, local_weekday
+
+    # Instants around the 2024 New York clock changes and the epoch itself.
+    instants = [0, 1710053999, 1710054000, 1730611800, 1730615400, 1704067200, -1]
+    df = spark.createDataFrame([(t,) for t in instants], "t long")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [
+            (r.h, str(r.d), r.w)
+            for r in df.select(
+                local_hour("t").alias("h"), local_date("t").alias("d"), local_weekday("t").alias("w")
+            ).collect()
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [
+        (19, "1969-12-31", 3),
+        (1, "2024-03-10", 7),
+        (3, "2024-03-10", 7),
+        (1, "2024-11-03", 7),
+        (1, "2024-11-03", 7),
+        (19, "2023-12-31", 7),
+        (18, "1969-12-31", 3),
+    ]
