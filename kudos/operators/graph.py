@@ -4,8 +4,8 @@ Two graphs are offered:
 
 * the co-rating graph: customers ``src < dst`` linked with weight = number of
   distinct ``(movie, rating)`` values both gave;
-* the predecessor graph: the customer graph as the original batch job
-  computes it - every rating line of customer ``c`` pairs ``c`` with the
+* the predecessor graph, which the established customer-graph report is
+  built on: every rating line of customer ``c`` pairs ``c`` with the
   customer ``p`` on the last line (in input order) whose id is below ``c``,
   or with the sentinel ``(0, 0)`` when there is none.  Movie and rating play
   no part there.

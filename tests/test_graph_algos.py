@@ -1,4 +1,4 @@
-"""Graph algorithms against plain-Python reference computations.
+"""Graph algorithms against brute-force plain-Python computations.
 
 The graphs are small random ones with a few dense clusters, a long path
 (many rounds for naive label spreading) and isolated pairs.
