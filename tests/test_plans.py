@@ -58,3 +58,20 @@ def test_sorted_totals_come_back_in_order(spark):
     rows = engagement.sorted_totals(spark, scale_folder("sf0.01")).collect()
     ids = [r.photo_id for r in rows]
     assert ids == sorted(ids) and len(ids) == len(set(ids))
+
+
+def test_checked_broadcast_falls_back_to_shuffle_join(spark):
+    from kudos.operators.common import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 3).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = join_small(big, small, "k", max_rows=10)
+        under = join_small(big, small, "k", max_rows=10_000)
+        assert "BroadcastExchange" not in over._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in under._jdf.queryExecution().sparkPlan().toString()
+        assert over.count() == under.count() == 334
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
