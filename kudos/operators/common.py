@@ -28,3 +28,31 @@ def join_small(
         return big.join(F.broadcast(small), on, how)
     small.unpersist()
     return big.join(small, on, how)
+
+
+def join_per_key(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str | Sequence[str],
+    count_col: str,
+    hot_fraction: float = 0.001,
+) -> DataFrame:
+    """Attach per-key facts to rows without sending a hot key to one task.
+
+    ``facts`` holds one row per key with ``count_col``, the number of rows of
+    that key.  Keys holding more than ``hot_fraction`` of all rows are hot;
+    there are at most ``1 / hot_fraction`` of them, a proven bound, so their
+    facts are broadcast and hot rows join in place without any shuffle.  The
+    remaining rows take an ordinary shuffle join, in which no key is large.
+    ``facts`` is cached so measuring the total and joining share one
+    computation.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    total = facts.agg(F.sum(count_col)).first()[0] or 0
+    hot = facts.where(F.col(count_col) > F.lit(hot_fraction * total))
+    hot_rows = rows.join(F.broadcast(hot), keys)
+    cold_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(
+        facts.where(F.col(count_col) <= F.lit(hot_fraction * total)), keys
+    )
+    return hot_rows.unionByName(cold_rows)

@@ -20,6 +20,7 @@ from kudos.functions.columns import (
     local_weekday,
     normalize_board,
 )
+from kudos.operators.common import join_per_key
 from kudos.operators.prefix import exclusive_prefix
 
 
@@ -202,12 +203,14 @@ def impact_rank(posts: DataFrame) -> DataFrame:
     one global window.
     """
     photos = photo_impact(posts)
-    totals = photos.select("impact").distinct().select(
+    totals = photos.groupBy("impact").agg(F.count(F.lit(1)).alias("photos")).select(
         "impact",
+        "photos",
         F.bitwise_not("impact").alias("desc_key"),
         F.lit(1).cast("long").alias("one"),
     )
     ranks = exclusive_prefix(totals, key="desc_key", value="one", how="sum").select(
-        "impact", (F.col("prefix") + 1).alias("rank")
+        "impact", "photos", (F.col("prefix") + 1).alias("rank")
     )
-    return photos.join(ranks, "impact").select("photo_id", "impact", "rank")
+    # Many photos share small totals, so the join back is split by hot value.
+    return join_per_key(photos, ranks, "impact", "photos").select("photo_id", "impact", "rank")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kudos.operators.common import join_per_key
 from kudos.operators.pairs import DEFAULT_BLOCK_SIZE, group_pairs
 from kudos.operators.prefix import exclusive_prefix
 
@@ -79,8 +80,9 @@ def predecessor_of_customers(lines: DataFrame) -> DataFrame:
 
 def predecessor_pairs(lines: DataFrame) -> DataFrame:
     """One row per well-formed line: file_name, line_no, customer_id, src, dst."""
-    pred = predecessor_of_customers(lines).select("customer_id", "p")
-    return lines.select("file_name", "line_no", "customer_id").join(pred, "customer_id").select(
+    pred = predecessor_of_customers(lines).select("customer_id", "p", "n")
+    rows = lines.select("file_name", "line_no", "customer_id")
+    return join_per_key(rows, pred, "customer_id", "n").select(
         "file_name",
         "line_no",
         "customer_id",

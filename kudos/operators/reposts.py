@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudos.functions.columns import normalize_board
+from kudos.operators.common import join_per_key
 from kudos.operators.engagement import scored
 from kudos.operators.prefix import exclusive_prefix
 
@@ -105,9 +106,11 @@ def repost_decay(posts: DataFrame) -> DataFrame:
 def repost_lag(posts: DataFrame) -> DataFrame:
     """Each resubmission with the seconds since its photo first appeared."""
     timed = posts.where(F.col("unix_time").isNotNull())
-    first = timed.groupBy("photo_id").agg(F.min("unix_time").alias("first_time"))
+    first = timed.groupBy("photo_id").agg(
+        F.min("unix_time").alias("first_time"), F.count(F.lit(1)).alias("rows")
+    )
     return (
-        timed.join(first, "photo_id")
+        join_per_key(timed, first, "photo_id", "rows")
         .where(F.col("unix_time") > F.col("first_time"))
         .select(
             "photo_id",
