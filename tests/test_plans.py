@@ -84,7 +84,7 @@ def test_per_key_join_splits_hot_keys(spark):
 
     # One key holds a third of the rows; the rest are spread thinly.
     rows = spark.range(30_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"),
         F.col("id").alias("row"),
     )
     facts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
@@ -93,4 +93,4 @@ def test_per_key_join_splits_hot_keys(spark):
     assert "BroadcastHashJoin" in plan
     expected = rows.join(facts, "k")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert got.where(F.col("k") == 1).count() == 10_000
+    assert got.where(F.col("k") == -1).count() == 10_000
