@@ -15,16 +15,21 @@ def join_small(
     on: str | Sequence[str],
     how: str = "inner",
     max_rows: int = 1_000_000,
+    cached: list | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after checking its size.
 
     The small side is cached and counted first, so the count and the later
     broadcast share one computation.  Within ``max_rows`` it is broadcast and
     the big side is not shuffled; beyond it the cache is dropped, a normal
-    shuffle join is planned and adaptive execution handles skew.
+    shuffle join is planned and adaptive execution handles skew.  A caller
+    that runs many such joins (one per micro-batch) passes ``cached`` to
+    collect the cached tables and unpersists them once its output is written.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
+        if cached is not None:
+            cached.append(small)
         return big.join(F.broadcast(small), on, how)
     small.unpersist()
     return big.join(small, on, how)

@@ -46,12 +46,13 @@ def with_file_columns(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, cached: list | None = None) -> DataFrame:
     """Add per-file line numbers to rows straight from a text scan.
 
     ``scanned`` must come directly from the scan (no shuffle in between), with
     the columns of :func:`with_file_columns`, and hold whole files - as a
-    batch read or one micro-batch of a file stream does.
+    batch read or one micro-batch of a file stream does.  The small per-split
+    table is cached; pass ``cached`` to receive it for unpersisting.
     """
     raw = scanned.withColumn("row_id", F.monotonically_increasing_id())
     # Rows of one split are contiguous in one scan task, so their ids are
@@ -70,7 +71,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
     # The split table has one row per input split (input bytes divided by the
     # split size), so it is broadcast when its checked size allows.
-    joined = join_small(raw, offsets, ["file_path", "block_start"], max_rows=2_000_000)
+    joined = join_small(
+        raw, offsets, ["file_path", "block_start"], max_rows=2_000_000, cached=cached
+    )
     return joined.select(
         "file_path",
         "file_name",

@@ -198,12 +198,15 @@ def read_dedup_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 def _ingest_writer(rows_table: str, quarantine_table: str, classify, typed):
     def write(lines: DataFrame, batch_id: int) -> None:
+        cached: list[DataFrame] = []
         if "line_no" not in lines.columns:
             # Raw text: a micro-batch holds whole files, so lines are numbered here.
-            lines = number_lines(lines)
+            lines = number_lines(lines, cached)
         classified = classify(lines.select("file_name", "line_no", "value"))
         write_batch(typed(ing.well_formed(classified)), rows_table, batch_id)
         write_batch(ing.quarantine(classified), quarantine_table, batch_id)
+        for df in cached:
+            df.unpersist()
 
     return write
 
