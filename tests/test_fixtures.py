@@ -217,3 +217,17 @@ def test_write_table_keeps_rows(spark, scratch):
     df = spark.range(100).selectExpr("id % 7 AS customer_id", "id AS movie_id")
     write_table(df, os.path.join(scratch, "t"), keys=["customer_id", "movie_id"], files=3)
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == 100
+
+
+def test_ingest_runner_writes_both_tables_or_nothing(spark, scratch):
+    from kudos.plans.ingest import run_ingest_posts
+
+    lines = _lines(spark, scratch, "posts.csv", POST_LINES + ["1,2,a,b,1,2"])
+    rows, bad = os.path.join(scratch, "rows"), os.path.join(scratch, "bad")
+    run_ingest_posts(lines, rows, bad)
+    assert spark.read.parquet(rows).count() == 6
+    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["too_few_fields"]
+    strict_rows, strict_bad = os.path.join(scratch, "srows"), os.path.join(scratch, "sbad")
+    with pytest.raises(ValueError, match="malformed line"):
+        run_ingest_posts(lines, strict_rows, strict_bad, strict=True)
+    assert not os.path.exists(strict_rows) and not os.path.exists(strict_bad)
