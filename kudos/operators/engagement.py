@@ -179,6 +179,25 @@ def board_hour_impact(posts: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     )
 
 
+def board_monthly_photos(posts: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """Per normalized board and local calendar month: posts, distinct photos, impact.
+
+    Rows need a board and a time; impact sums the rows whose counters are
+    all present.  The distinct count is exact (a partial aggregate on
+    (board, month, photo) first, so a hot board is spread over tasks).
+    """
+    month = F.trunc(local_date("unix_time", zone), "month")
+    return (
+        posts.where(F.col("board").isNotNull() & F.col("unix_time").isNotNull())
+        .groupBy(normalize_board("board").alias("board"), month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_distinct("photo_id").alias("photos"),
+            F.sum(impact()).alias("impact"),
+        )
+    )
+
+
 def hour_impact_share(posts: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Each local hour's impact and its share of the total (null if the total is 0).
 

@@ -142,6 +142,16 @@ def movie_monthly_average(ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Rating count and mean rating per movie per calendar year of the rating day."""
+    return (
+        counted(ratings)
+        .where(F.col("rated_on").isNotNull())
+        .groupBy("movie_id", F.year("rated_on").alias("year"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    )
+
+
 def movie_median_rating(ratings: DataFrame) -> DataFrame:
     """Exact median rating per movie.
 

@@ -81,6 +81,10 @@ def board_hour_impact(spark: SparkSession, folder: str) -> DataFrame:
     return eng.board_hour_impact(_posts(spark, folder))
 
 
+def board_monthly_photos(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.board_monthly_photos(_posts(spark, folder))
+
+
 def hour_impact_share(spark: SparkSession, folder: str) -> DataFrame:
     return eng.hour_impact_share(_posts(spark, folder))
 
@@ -264,3 +268,10 @@ SELECT unix_time - (unix_time % 3600 + 3600) % 3600 AS window_start,
        count(*) AS posts, CAST(sum({_IMPACT}) AS BIGINT) AS impact
 FROM photo_posts WHERE {_COUNTED} AND unix_time IS NOT NULL GROUP BY 1
 """
+
+BOARD_MONTHLY_PHOTOS_SQL = f"""
+SELECT {_BOARD} AS board, CAST(date_trunc('month', {_NY_CLOCK}) AS DATE) AS month,
+       count(*) AS posts, count(DISTINCT photo_id) AS photos,
+       CAST(sum({_IMPACT}) AS BIGINT) AS impact
+FROM photo_posts WHERE board IS NOT NULL AND unix_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -62,6 +62,10 @@ def movie_monthly_average(spark: SparkSession, folder: str) -> DataFrame:
     return rt.movie_monthly_average(_ratings(spark, folder))
 
 
+def movie_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.movie_rating_trend(_ratings(spark, folder))
+
+
 def movie_median_rating(spark: SparkSession, folder: str) -> DataFrame:
     return rt.movie_median_rating(_ratings(spark, folder))
 
@@ -195,3 +199,9 @@ FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movie_id
 DEDUP_RATINGS_SQL = """
 SELECT DISTINCT movie_id, customer_id, rating, rated_on FROM movie_ratings
 """
+
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, CAST(year(rated_on) AS INTEGER) AS year, count(*) AS ratings,
+       avg(rating) AS mean_rating
+FROM movie_ratings WHERE rating IS NOT NULL AND rated_on IS NOT NULL GROUP BY 1, 2
+"""
