@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 NEW_YORK = "America/New_York"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +42,11 @@ def local_seconds(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     reads the shifted value back as a number.  Neither step looks at the
     session time zone, and both are cheap arithmetic on the zone rules.
     """
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_seconds)), zone)
-    return F.unix_seconds(shifted)
+    t = _col(epoch_seconds)
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(t), zone)
+    # Instants beyond about 285,000 years from 1970 have no timestamp; they
+    # get no local time instead of failing the whole job.
+    return F.when(F.abs(t) <= F.lit(_MAX_EPOCH_SECONDS), F.unix_seconds(shifted))
 
 
 def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:

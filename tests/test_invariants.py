@@ -84,3 +84,10 @@ def test_local_clock_ignores_session_zone(spark, zone):
         (19, "2023-12-31", 7),
         (18, "1969-12-31", 3),
     ]
+
+
+def test_out_of_range_instants_get_no_hour(spark):
+    from kudos.functions.columns import local_hour
+
+    df = spark.createDataFrame([(9_000_000_000_001,), (-(2**62),), (1710054000,)], "t long")
+    assert [r.h for r in df.select(local_hour("t").alias("h")).collect()] == [None, None, 3]
