@@ -10,12 +10,16 @@ same rows and nothing is counted twice.  Readers assemble the current state:
 * :func:`read_last_batch` reads only the newest batch (for outputs that
   replace the whole result each batch, such as a top list);
 * :func:`read_all` reads every batch (for appended rows).
+
+:func:`compact_latest` folds the batches of an update-mode table into a
+snapshot so readers of the current state stop re-reading old batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +52,33 @@ def read_all(spark: SparkSession, table: str, schema: str | None = None) -> Data
     return reader.parquet(table).drop(BATCH_COLUMN)
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the newest batch (a max aggregate, no window)."""
+def _latest_snapshot(spark: SparkSession, snapshots: str | None):
+    """The newest snapshot (rows with their batch column) and the batch id it covers."""
+    if not snapshots:
+        return None, None
+    try:
+        covered = spark.read.parquet(snapshots).agg(F.max(BATCH_COLUMN)).first()[0]
+    except AnalysisException:  # no snapshot written yet
+        return None, None
+    if covered is None:
+        return None, None
+    rows = spark.read.option("basePath", snapshots).parquet(batch_folder(snapshots, covered))
+    return rows, covered
+
+
+def read_latest(
+    spark: SparkSession, table: str, keys: Sequence[str], snapshots: str | None = None
+) -> DataFrame:
+    """Per key, the row written by the newest batch (a max aggregate, no window).
+
+    With ``snapshots`` (see :func:`compact_latest`) only the newest snapshot
+    and the batches after it are read, so reading cost stops growing with
+    the number of batches.
+    """
     df = spark.read.parquet(table)
+    snapshot, covered = _latest_snapshot(spark, snapshots)
+    if snapshot is not None:
+        df = df.where(F.col(BATCH_COLUMN) > covered).unionByName(snapshot)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
     newest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row")
@@ -63,3 +91,26 @@ def read_last_batch(spark: SparkSession, table: str) -> DataFrame:
     df = spark.read.parquet(table)
     last = df.agg(F.max(BATCH_COLUMN)).first()[0]
     return df.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+
+
+def compact_latest(
+    spark: SparkSession, table: str, keys: Sequence[str], snapshots: str, through: int
+) -> None:
+    """Fold every batch up to ``through`` into a snapshot of the current rows.
+
+    The snapshot is written to ``<snapshots>/batch_id=<through>``, a folder
+    of its own, so nothing being read is overwritten.  Readers passing
+    ``snapshots`` to :func:`read_latest` then skip the batches it covers;
+    those batch folders may be removed afterwards by the table's retention
+    policy.  ``through`` must be a batch the streaming query has committed.
+    """
+    df = spark.read.parquet(table).where(F.col(BATCH_COLUMN) <= through)
+    snapshot, covered = _latest_snapshot(spark, snapshots)
+    if snapshot is not None:
+        df = df.where(F.col(BATCH_COLUMN) > covered).unionByName(snapshot)
+    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
+    newest = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row")
+    )
+    current = newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
+    write_batch(current, snapshots, through)

@@ -135,3 +135,23 @@ def test_ingest_raw_text_stream_numbers_lines(spark, scratch):
     assert got == [("a.csv", 1, 1, "t"), ("a.csv", 3, 2, "x, y"), ("b.csv", 2, 3, "t")]
     bad = sorted((r.file_name, r.line_no, r.reason) for r in sj.read_all(spark, quarantine).collect())
     assert bad == [("a.csv", 2, "too_few_fields"), ("b.csv", 1, "bad_number")]
+
+
+def test_compaction_keeps_the_current_state(spark, posts, scratch):
+    from kudos.streaming.sinks import compact_latest, read_latest
+
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    ckpt, snaps = os.path.join(scratch, "ckpt"), os.path.join(scratch, "snapshots")
+    parts = posts.randomSplit([1.0] * 4, seed=8)
+    parts[0].write.parquet(landing)
+    for i, part in enumerate(parts):
+        if i:
+            part.write.mode("append").parquet(landing)
+        stream = sj.stream_files(spark, landing, posts.schema)
+        sj.start_photo_impact(stream, out, ckpt, available_now=True).awaitTermination()
+        if i in (1, 2):
+            last = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+            compact_latest(spark, out, ["photo_id"], snaps, last)
+    expected = engagement.photo_impact(posts).toPandas()
+    assert_same_rows(read_latest(spark, out, ["photo_id"], snaps).toPandas(), expected)
+    assert_same_rows(read_latest(spark, out, ["photo_id"]).toPandas(), expected)
