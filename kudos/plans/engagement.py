@@ -21,10 +21,12 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post scored with impact and New York local hour."""
     return eng.post_impact(_posts(spark, folder))
 
 
 def photo_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Total impact per photo."""
     return eng.photo_impact(_posts(spark, folder))
 
 
@@ -34,94 +36,117 @@ def sorted_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hour_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Total impact per New York hour of day."""
     return eng.hour_impact(_posts(spark, folder))
 
 
 def top_photo(spark: SparkSession, folder: str) -> DataFrame:
+    """The photo with the most impact."""
     return eng.top_photo(_posts(spark, folder))
 
 
 def top_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten photos with the most impact, ranked."""
     return eng.top_photos(_posts(spark, folder), k=10)
 
 
 def top_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour of day with the most impact."""
     return eng.top_hour(_posts(spark, folder))
 
 
 def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct post rows (re-crawls removed)."""
     return eng.dedup_posts(_posts(spark, folder))
 
 
 def photo_impact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Total impact per photo over distinct rows."""
     return eng.photo_impact_dedup(_posts(spark, folder))
 
 
 def board_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and impact per normalized board."""
     return eng.board_impact(_posts(spark, folder))
 
 
 def top_photos_per_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most impactful photos per board."""
     return eng.top_photos_per_board(_posts(spark, folder), k=3)
 
 
 def photo_hour_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Impact per photo and hour of day."""
     return eng.photo_hour_impact(_posts(spark, folder))
 
 
 def daily_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and impact per New York calendar day."""
     return eng.daily_impact(_posts(spark, folder))
 
 
 def weekday_hour_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and impact on the weekday x hour grid."""
     return eng.weekday_hour_impact(_posts(spark, folder))
 
 
 def board_hour_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and impact per board and hour of day."""
     return eng.board_hour_impact(_posts(spark, folder))
 
 
 def board_monthly_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, distinct photos and impact per board and month."""
     return eng.board_monthly_photos(_posts(spark, folder))
 
 
 def hour_impact_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's share of all impact."""
     return eng.hour_impact_share(_posts(spark, folder))
 
 
 def impact_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of every photo by impact."""
     return eng.impact_rank(_posts(spark, folder))
 
 
 def photo_repost_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions, boards and active period per photo."""
     return reposts.photo_repost_stats(_posts(spark, folder))
 
 
 def original_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each photo's first submission."""
     return reposts.original_posts(_posts(spark, folder))
 
 
 def photo_running_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative impact of each photo at each submission."""
     return reposts.photo_running_impact(_posts(spark, folder))
 
 
 def repost_decay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean impact by submission number."""
     return reposts.repost_decay(_posts(spark, folder))
 
 
 def repost_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from a photo's first appearance to each resubmission."""
     return reposts.repost_lag(_posts(spark, folder))
 
 
 def approx_board_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct photos per board (HyperLogLog++)."""
     return sketches.approx_board_photos(_posts(spark, folder))
 
 
 def approx_impact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of impact per board."""
     return sketches.approx_impact_quantiles(_posts(spark, folder))
 
 
 def approx_top_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Photos making up at least 1% of submissions, found in one pass."""
     return sketches.approx_top_photos(_posts(spark, folder))
 
 

@@ -25,30 +25,37 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_rating_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer pairs per shared (movie, rating)."""
     return graph.co_rating_pairs(_ratings(spark, folder))
 
 
 def co_rating_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfiltered co-rating weights."""
     return graph.co_rating_weights(_ratings(spark, folder))
 
 
 def co_rating_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-rating edges of weight >= 2."""
     return _edges(spark, folder)
 
 
 def co_rating_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree and strength per customer."""
     return graph_algos.degree(_edges(spark, folder))
 
 
 def co_rating_top_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five heaviest neighbours per customer."""
     return graph_algos.top_neighbors(_edges(spark, folder), k=5)
 
 
 def co_rating_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each customer."""
     return graph_algos.triangles(_edges(spark, folder))
 
 
 def customer_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Jaccard similarity of linked customers."""
     ratings = _ratings(spark, folder)
     sizes = (
         graph.rating_triples(ratings)
@@ -59,18 +66,22 @@ def customer_jaccard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_rating_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the co-rating graph."""
     return graph_algos.connected_components(_edges(spark, folder))
 
 
 def co_rating_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of customers."""
     return graph_algos.pagerank(_edges(spark, folder))
 
 
 def co_rating_kcore(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of each customer."""
     return graph_algos.core_numbers(_edges(spark, folder))
 
 
 def co_rating_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities by weighted label propagation."""
     return graph_algos.label_propagation(_edges(spark, folder))
 
 
@@ -79,10 +90,12 @@ def _rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predecessor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating line's predecessor pair."""
     return graph.predecessor_pairs(_rating_lines(spark, folder))
 
 
 def predecessor_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfiltered predecessor-graph weights."""
     return graph.predecessor_weights(_rating_lines(spark, folder))
 
 
@@ -92,6 +105,7 @@ def predecessor_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the predecessor graph."""
     edges = graph.predecessor_graph(_rating_lines(spark, folder), min_weight=2).where(
         ~((F.col("src") == 0) & (F.col("dst") == 0))
     )

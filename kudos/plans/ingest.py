@@ -15,18 +15,22 @@ from kudos.sources.lines import read_lines_table
 
 
 def ingest_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed post row per well-formed post line."""
     return ing.ingest_post_lines(read_lines_table(spark, folder, "post_lines"))
 
 
 def quarantine_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Post lines that cannot be parsed, with the first failing reason."""
     return ing.quarantine_post_lines(read_lines_table(spark, folder, "post_lines"))
 
 
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed rating row per well-formed rating line (bad dates become null)."""
     return ing.ingest_rating_lines(read_lines_table(spark, folder, "rating_lines"))
 
 
 def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating lines that cannot be parsed, with the first failing reason."""
     return ing.quarantine_rating_lines(read_lines_table(spark, folder, "rating_lines"))
 
 

@@ -27,62 +27,77 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_average(spark: SparkSession, folder: str) -> DataFrame:
+    """True mean rating per movie, rounded half up to two decimals."""
     return rt.movie_average(_ratings(spark, folder))
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating count, sum and unrounded mean per movie."""
     return rt.movie_rating_stats(_ratings(spark, folder))
 
 
 def top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best movies by rounded mean."""
     return rt.top_movies(_ratings(spark, folder), k=3)
 
 
 def top_movies_titled(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best catalogue movies with titles and counts."""
     return rt.top_movies_titled(_ratings(spark, folder), _movies(spark, folder), k=10, min_count=1)
 
 
 def movie_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of each rating value per movie."""
     return rt.movie_rating_histogram(_ratings(spark, folder))
 
 
 def customer_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity, mean rating and active period per customer."""
     return rt.customer_rating_stats(_ratings(spark, folder))
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's current rating of each movie."""
     return rt.latest_ratings(_ratings(spark, folder))
 
 
 def movie_average_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per movie over current ratings only."""
     return rt.movie_average_latest(_ratings(spark, folder))
 
 
 def movie_monthly_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean per movie per month."""
     return rt.movie_monthly_average(_ratings(spark, folder))
 
 
 def movie_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean per movie per year."""
     return rt.movie_rating_trend(_ratings(spark, folder))
 
 
 def movie_median_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median rating per movie."""
     return rt.movie_median_rating(_ratings(spark, folder))
 
 
 def decade_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean by release decade."""
     return rt.decade_ratings(_ratings(spark, folder), _movies(spark, folder))
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of movies missing from the catalogue."""
     return quality.orphan_ratings(_ratings(spark, folder), _movies(spark, folder))
 
 
 def validate_movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings breaking the rating domain, with the first failing check."""
     return quality.validate_movie_ratings(_ratings(spark, folder), _movies(spark, folder))
 
 
 def approx_movie_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per movie."""
     return sketches.approx_movie_customers(_ratings(spark, folder))
 
 
@@ -93,6 +108,7 @@ def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unrated catalogue movies per customer."""
     return recommend.movie_recommendations(_ratings(spark, folder), _movies(spark, folder))
 
 
