@@ -231,3 +231,23 @@ def test_ingest_runner_writes_both_tables_or_nothing(spark, scratch):
     with pytest.raises(ValueError, match="malformed line"):
         run_ingest_posts(lines, strict_rows, strict_bad, strict=True)
     assert not os.path.exists(strict_rows) and not os.path.exists(strict_bad)
+
+
+@pytest.mark.parametrize(
+    "job,expected",
+    [
+        ("movie_average", ["1 4.33", "2 4.00", "3 1.67"]),
+        ("customer_graph", ["(0,0) 2", "(10,20) 3", "(20,30) 3"]),
+        ("co_rating_graph", ["(10,20) 2"]),
+    ],
+)
+def test_rating_jobs_from_text_to_report(spark, scratch, job, expected):
+    src = os.path.join(scratch, "in")
+    _write(src, "ratings.csv", RATING_LINES)
+    out = os.path.join(scratch, job)
+    run_job(spark, job, src, out)
+    lines = [r.line for r in read_report(spark, out).collect()]
+    if job == "movie_average":
+        assert lines == expected
+    else:
+        assert sorted(lines) == expected
