@@ -199,7 +199,8 @@ def pagerank(
     Power iteration of rank(v) = (1 - d)/N + d * sum_u rank(u) w(u,v) / s(u),
     stopped when the largest relative change of a round is below ``tol``;
     the remaining error is then below about ``tol * d / (1 - d)``.
-    Every node has an edge, so no rank mass is lost to dangling nodes.
+    Every node has an edge, so no rank mass is lost to dangling nodes.  Two
+    power steps run per written round, halving the lineage-cut writes.
     """
     adj = both_directions(edges)
     strength = adj.groupBy("node").agg(F.sum("weight").alias("s"))
@@ -209,18 +210,21 @@ def pagerank(
         )
     )
     n_nodes = strength.count()
-    ranks = cut_lineage(strength.select("node", F.lit(1.0 / n_nodes).alias("rank")))
     base = (1.0 - damping) / n_nodes
-    for _ in range(max_rounds):
+    ranks = cut_lineage(strength.select("node", F.lit(1.0 / n_nodes).alias("rank")))
+
+    def power_step(r: DataFrame) -> DataFrame:
         contrib = (
-            share.join(ranks, "node")
+            share.join(r, "node")
             .groupBy(F.col("neighbor").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
+        return contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+
+    for _ in range(max_rounds):
+        first = power_step(ranks)
         step = cut_lineage(
-            contrib.join(ranks.withColumnRenamed("rank", "old"), "node").select(
-                "node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "old"
-            )
+            power_step(first).join(first.withColumnRenamed("rank", "old"), "node")
         )
         change = step.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("d")
