@@ -91,3 +91,16 @@ def test_out_of_range_instants_get_no_hour(spark):
 
     df = spark.createDataFrame([(9_000_000_000_001,), (-(2**62),), (1710054000,)], "t long")
     assert [r.h for r in df.select(local_hour("t").alias("h")).collect()] == [None, None, 3]
+
+
+def test_median_even_odd_and_repeats(spark):
+    import statistics
+
+    from kudos.operators.ratings import movie_median_rating
+
+    groups = {1: [4.0], 2: [1.0, 5.0], 3: [3.5, 3.5, 1.0, 5.0, 2.0], 4: [2.0, 2.0, 2.0, 10.0]}
+    rows = [(m, i, v, None) for m, vs in groups.items() for i, v in enumerate(vs)]
+    rows.append((5, 1, None, None))  # a null rating takes no part
+    df = spark.createDataFrame(rows, "movie_id long, customer_id long, rating double, rated_on date")
+    got = {r.movie_id: (r.ratings, r.median_rating) for r in movie_median_rating(df).collect()}
+    assert got == {m: (len(vs), statistics.median(vs)) for m, vs in groups.items()}
