@@ -104,3 +104,37 @@ def test_median_even_odd_and_repeats(spark):
     df = spark.createDataFrame(rows, "movie_id long, customer_id long, rating double, rated_on date")
     got = {r.movie_id: (r.ratings, r.median_rating) for r in movie_median_rating(df).collect()}
     assert got == {m: (len(vs), statistics.median(vs)) for m, vs in groups.items()}
+
+
+def test_latest_rating_and_first_post_tie_rules(spark):
+    import datetime as dt
+
+    from kudos.operators.ratings import latest_ratings
+    from kudos.operators.reposts import original_posts
+
+    d1, d2 = dt.date(2021, 1, 1), dt.date(2022, 1, 1)
+    ratings_rows = [
+        (1, 10, 5.0, None),  # a null day loses to any day
+        (1, 10, 2.0, d1),
+        (2, 10, 3.0, d2),  # same day: the larger rating wins
+        (2, 10, 4.0, d2),
+        (3, 10, 1.0, None),
+        (3, 10, 2.5, None),
+    ]
+    df = spark.createDataFrame(ratings_rows, "movie_id long, customer_id long, rating double, rated_on date")
+    got = {r.movie_id: (r.rating, r.rated_on) for r in latest_ratings(df).collect()}
+    assert got == {1: (2.0, d1), 2: (4.0, d2), 3: (2.5, None)}
+
+    posts_rows = [
+        (7, 100, "t1", None, 1, 1, 1),  # null board sorts last
+        (7, 100, "t2", "b", 1, 1, 1),
+        (7, 100, "t0", "b", 1, 1, 1),
+        (7, None, "early?", "a", 1, 1, 1),  # no time: never chosen
+        (8, None, "x", "a", 1, 1, 1),
+    ]
+    posts = spark.createDataFrame(
+        posts_rows,
+        "photo_id long, unix_time long, title string, board string, "
+        "upvotes long, downvotes long, comments long",
+    )
+    assert [tuple(r) for r in original_posts(posts).collect()] == [(7, 100, "b", "t0")]
