@@ -9,11 +9,11 @@ the driver - never the graph itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kudos.operators.pairs import DEFAULT_BLOCK_SIZE, group_pairs
-from kudos.session import cut_lineage
+from kudos.session import Rounds, cut_lineage
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -115,77 +115,75 @@ def jaccard(edges: DataFrame, set_sizes: DataFrame) -> DataFrame:
 # --- connected components --------------------------------------------------
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    """Order-free summary of a distinct pair set: size, xor of pair hashes and id sums."""
-    row = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("a", "b")).alias("h"),
-        F.sum(F.col("a").cast("decimal(38,0)")).alias("sa"),
-        F.sum(F.col("b").cast("decimal(38,0)")).alias("sb"),
-    ).first()
-    return (row["n"], row["h"], row["sa"], row["sb"])
+def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Per node on an edge ``(src, dst)``: ``(node, root)``, one root per component.
 
+    Local contraction (Lacki et al., "Connected Components at Scale via Local
+    Contractions", 2018): every node moves to the node of its closed
+    neighbourhood that comes first in a random order, edges follow their
+    endpoints, and loops vanish.  The graph shrinks by a constant factor per
+    round whatever its diameter.  The order is drawn anew each round from a
+    hash, and the root is an arbitrary node of its component.
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per node: ``component_id`` (smallest node of its component) and ``component_size``.
-
-    Alternates the large-star and small-star operations (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) until the edge set
-    stops changing; it converges in O(log^2 n) rounds whatever the diameter,
-    and leaves every node linked to its component's minimum.
+    A hub or a giant component is one key of many rows.  Minima are taken
+    with partial aggregation, and every join reads written tables on both
+    sides, so adaptive execution can split its hot keys over many tasks.
     """
-    pairs = edges.select(
-        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
-    ).where(F.col("a") != F.col("b")).distinct()
-    pairs = cut_lineage(pairs)
-    before = _fingerprint(pairs)
-    for _ in range(max_rounds):
-        pairs = cut_lineage(_small_star(_large_star(pairs)))
-        after = _fingerprint(pairs)
-        if after == before:
-            break
-        before = after
-    else:
-        raise RuntimeError("connected components did not converge")
-    linked = pairs.select(F.col("a").alias("customer_id"), F.col("b").alias("component_id"))
-    roots = (
-        pairs.select(F.col("b").alias("customer_id"))
-        .distinct()
-        .join(linked, "customer_id", "left_anti")
-        .withColumn("component_id", F.col("customer_id"))
-    )
-    labels = linked.unionByName(roots)
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
-
-
-def _adjacency(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    rounds = Rounds(edges.sparkSession)
+    links = rounds.write(
+        "links",
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct(),
     )
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        if len(moves) == max_rounds:
+            raise RuntimeError("connected components did not converge")
+        salt = F.lit(len(moves))
+
+        def place(node: str) -> Column:
+            return F.struct(F.xxhash64(F.col(node), salt).alias("h"), F.col(node).alias("id"))
+
+        ends = links.select("src", "dst").union(links.select("dst", "src")).toDF("node", "near")
+        first = ends.groupBy("node").agg(F.min(place("near")).alias("best"))
+        move = rounds.write(
+            f"moves{len(moves)}",
+            first.select("node", F.least("best", place("node")).getField("id").alias("root")),
+        )
+        moves.append(move)
+        src = move.toDF("src", "a")
+        dst = move.toDF("dst", "b")
+        links = rounds.write(
+            "links",
+            links.join(src, "src")
+            .join(dst, "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct(),
+        )
+    if not moves:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    roots = moves[-1]
+    for move in reversed(moves[:-1]):
+        later = roots.toDF("root", "last")
+        roots = cut_lineage(
+            move.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+        )
+    return roots
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Link every larger neighbor of ``u`` to the minimum of ``u``'s closed neighborhood."""
-    adj = _adjacency(pairs)
-    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        adj.where(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per node: ``component_id`` (smallest node of its component) and ``component_size``."""
+    roots = component_roots(edges)
+    sizes = cut_lineage(
+        roots.groupBy("root").agg(
+            F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_size")
+        )
     )
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbors to the minimum of them."""
-    lower = _adjacency(pairs).where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = lower.join(m, "u").where(F.col("v") != F.col("m")).select(
-        F.col("v").alias("a"), F.col("m").alias("b")
+    return roots.join(sizes, "root").select(
+        F.col("node").alias("customer_id"), "component_id", "component_size"
     )
-    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return spokes.unionByName(centre).distinct()
 
 
 # --- PageRank ----------------------------------------------------------------

@@ -62,4 +62,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/kudos-rounds/{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+class Rounds:
+    """Written tables of one iterative job, one current version per name.
+
+    ``write(name, df)`` stores ``df`` in a folder of this job below the shared
+    checkpoint folder and returns a DataFrame reading it.  The version that
+    ``name`` had before is deleted once the new one is complete, so a long job
+    holds one copy of each table.  Only folders written by the same object
+    are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._home = f"{checkpoint_dir(spark).rstrip('/')}/kudos-rounds/{uuid.uuid4().hex}"
+        self._current: dict[str, str] = {}
+        self._written = 0
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        self._written += 1
+        folder = f"{self._home}/{self._written}-{name}"
+        df.write.parquet(folder)
+        self.drop(name)
+        self._current[name] = folder
+        return self._spark.read.schema(df.schema).parquet(folder)
+
+    def drop(self, name: str) -> None:
+        """Delete the current version of ``name``, if there is one."""
+        folder = self._current.pop(name, None)
+        if folder:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
