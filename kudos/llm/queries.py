@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kudos.llm import mixing, packing, token_counts
 from kudos.llm.exact_dedup import exact_duplicates
 from kudos.llm.simhash import near_duplicate_groups
+from kudos.llm.tokens import VOCABULARY, with_token_counts
+from kudos.session import checkpoint_dir, cut_lineage
 from kudos.sources.tables import read_table
 
+# Target weights among siblings of the domain, language, source tree.
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = {
+    ("crawl",): 2.0,
+    ("curated",): 3.0,
+    ("crawl", "en"): 4.0,
+    ("curated", "en"): 4.0,
+}
+CRAWLED_SOURCES = ("src0", "src1", "src2", "src3")
+
 EXACT_COPIES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same AS keep_id,
@@ -31,3 +46,48 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """``docs`` with the domain of each source; sources not listed as crawled are curated."""
+    crawled = F.coalesce(F.col("source").isin(*CRAWLED_SOURCES), F.lit(False))
+    return docs.withColumn("domain", F.when(crawled, "crawl").otherwise("curated"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to the target weights: half of all tokens, at most four epochs of a source."""
+    docs = with_domain(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
+    counted = cut_lineage(with_token_counts(docs))
+    plan = mixing.mixture(counted, MIX_LEVELS, MIX_WEIGHTS, share=0.5, max_epochs=4)
+    return mixing.draw(counted, plan, MIX_LEVELS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048."""
+    return place_documents(read_table(spark, folder, "documents"))
+
+
+def place_documents(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack ``docs``; one row per piece, with a checksum of its ids."""
+    pieces = packing.token_pieces(docs, capacity=2048, end_id=0)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    placed = packing.pack_pieces(
+        pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32")), capacity=2048
+    )
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per source, language and tokenizer once exact copies are gone.
+
+    All documents are committed as one batch of inserts; the copies that exact
+    deduplication drops follow as a batch of deletes.
+    """
+    docs = read_table(spark, folder, "documents")
+    counts = with_token_counts(docs.select("doc_id", "text", "lang", "source"))
+    counts = cut_lineage(counts.withColumn("tokenizer", F.lit(VOCABULARY)))
+    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    table = f"{checkpoint_dir(spark).rstrip('/')}/token-totals/{uuid.uuid4().hex}"
+    token_counts.commit(token_counts.inserted(counts), table, "load")
+    token_counts.commit(token_counts.deleted(counts.join(dropped, "doc_id", "left_semi")), table, "exact copies")
+    return token_counts.totals(spark, table)
