@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kudos.llm import mixing, packing, token_counts
+from kudos.llm import mixing, packing, token_counts, toxicity, url_filter
 from kudos.llm.exact_dedup import exact_duplicates
 from kudos.llm.simhash import near_duplicate_groups
 from kudos.llm.tokens import VOCABULARY, with_token_counts
@@ -22,6 +22,12 @@ MIX_WEIGHTS = {
     ("crawl", "en"): 4.0,
     ("curated", "en"): 4.0,
 }
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
 CRAWLED_SOURCES = ("src0", "src1", "src2", "src3")
 
 EXACT_COPIES_SQL = """
@@ -91,3 +97,32 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     token_counts.commit(token_counts.inserted(counts), table, "load")
     token_counts.commit(token_counts.deleted(counts.join(dropped, "doc_id", "left_semi")), table, "exact copies")
     return token_counts.totals(spark, table)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or else by the learned model."""
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES, model)
+
+
+def _fold(id_col: str) -> Column:
+    """One of five folds, by the CRC-32 of the id written in decimal."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(5))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
+    """Train on the labelled documents outside the held-out fold 0."""
+    known = labels.where(_fold("doc_id") != 0).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 0 is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id",
+        (_fold("doc_id") == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
