@@ -27,18 +27,21 @@ KINDS = ("email", "ip", "card", "phone")
 # The patterns are written so that a long run of characters is read once: a match
 # can only start where a run starts, and a run is not given back piece by piece.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+_LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DIGIT = re.compile("[0-9]")
+_DOTTED = re.compile(r"[0-9][0-9.]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# A text without the hint of a loose pattern is not searched for it.
 _LOOSE = (
-    ("email", re.compile(
+    ("email", re.compile(r"[(\[{](?:at|dot)[)\]}]| dot ", re.I), re.compile(
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:\(at\)|\[at\]|\{at\}| at ) ?"
         r"[A-Za-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]|\{dot\}| dot ) ?[A-Za-z0-9-]{2,63}+){1,3}", re.I)),
-    ("ip", re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])")),
-    ("card", re.compile(r"(?<![0-9.])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9./_])")),
-    ("phone", re.compile(
+    ("ip", re.compile(r":[0-9A-Fa-f]{1,4}:"), re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])")),
+    ("card", re.compile("[0-9]{4}"), re.compile(r"(?<![0-9.])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9./_])")),
+    ("phone", re.compile("[0-9]{4}"), re.compile(
         r"(?<![0-9+().-])(?:00[1-9][0-9]{0,2}[ .-])?(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ .-])"
         r"[0-9]{3,4}[ .-][0-9]{4}(?![0-9]|[.-][0-9])")),
 )
@@ -85,7 +88,13 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, end))
 
 
-_LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+def _addresses(text: str) -> Iterator[Span]:
+    for run in _DOTTED.finditer(text):
+        if run[0].count(".") >= 3:
+            for m in _IP.finditer(text, run.start(), run.end()):
+                parts = [part.lstrip("0") for part in m[0].split(".")]
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
+                    yield Span(m.start(), m.end(), 1)
 
 
 def strict_spans(text: str) -> list[Span]:
@@ -96,9 +105,9 @@ def strict_spans(text: str) -> list[Span]:
     of digits of a phone number) is dropped, and its characters are not tried again.
     """
     found = list(_emails(text))
-    for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
-            found.append(Span(m.start(), m.end(), 1))
+    if not _DIGIT.search(text):
+        return found
+    found += _addresses(text)
     for m in _CARD.finditer(text):
         if 12 <= len(number := _digits(m[0])) <= 19 and passes_luhn(number):
             found.append(Span(m.start(), m.end(), 2))
@@ -114,7 +123,9 @@ def candidates(text: str, strict: list[Span]) -> list[tuple[Span, tuple[int, ...
     A vote is 1 (personal), -1 (not) or 0 (no opinion), in the order of ``LABELERS``.
     """
     found = []
-    for name, pattern in _LOOSE:
+    for name, hint, pattern in _LOOSE:
+        if not hint.search(text):
+            continue
         kind = KINDS.index(name)
         for m in pattern.finditer(text):
             if any(s.start < m.end() and m.start() < s.end for s in strict):
@@ -127,7 +138,7 @@ def candidates(text: str, strict: list[Span]) -> list[tuple[Span, tuple[int, ...
             elif name == "email":
                 form = 1 if re.search(r"[(\[{]at[)\]}]| dot |[(\[{]dot[)\]}]", value) else -1
             elif name == "phone":
-                form = 1 if "(" in value or value.startswith("00") or re.fullmatch(r"[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}", value) else 0
+                form = 1 if "(" in value or value.startswith("00") else 0  # bare digits may be anything
             else:
                 form = 1
             votes = (
@@ -191,10 +202,11 @@ def train(patterns: list[tuple[int, tuple[int, ...], int]], rounds: int = 300) -
     return weights
 
 
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())])
+# In this order spans sort by start, then kind.
+_SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
 _FOUND = pa.struct([*_SPAN, ("votes", pa.list_(pa.int32()))])
-_SPAN_TYPE = "struct<start:int,end:int,kind:int>"
-_FOUND_TYPE = "struct<start:int,end:int,kind:int,votes:array<int>>"
+_SPAN_TYPE = "struct<start:int,kind:int,end:int>"
+_FOUND_TYPE = "struct<start:int,kind:int,end:int,votes:array<int>>"
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,7 +253,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     learned = F.transform(
         F.filter("loose", accepted),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
+        lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")),
     )
-    by_kind = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
-    return found.select(id_col, "strict", F.array_sort(learned, by_kind).alias("learned"))
+    return found.select(id_col, "strict", F.array_sort(learned).alias("learned"))

@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kudos.llm import mixing, packing, token_counts, toxicity, url_filter
+from kudos.llm import language_model, mixing, packing, perplexity, token_counts, toxicity, url_filter
 from kudos.llm.exact_dedup import exact_duplicates
+from kudos.llm.personal_data import KINDS, find_personal_data
 from kudos.llm.simhash import near_duplicate_groups
 from kudos.llm.tokens import VOCABULARY, with_token_counts
 from kudos.session import checkpoint_dir, cut_lineage
@@ -126,3 +127,92 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of strict finds, and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+
+    def written(spans: str | Column) -> Column:
+        name = F.array(*map(F.lit, KINDS))
+        each = F.transform(spans, lambda s: F.concat_ws(":", F.element_at(name, s["kind"] + 1), s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def counted(kind: int) -> Column:
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select(
+        "doc_id",
+        *map(counted, range(len(KINDS))),
+        F.sha2(written("strict"), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("strict", "learned"))).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of every document and whether it is kept.
+
+    A document fails outright with fewer than 50 words or more than half of them
+    in repeated three-word windows; the others have to lie in the perplexity band
+    of their language.
+    """
+    docs = read_table(spark, folder, "documents")
+    measured = cut_lineage(perplexity.measure(docs, perplexity.train(docs)))
+    judged = perplexity.within_bands(measured, F.broadcast(perplexity.perplexity_bands(measured)))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", *perplexity.STATISTICS, failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"), "log_perplexity"
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; fold 1 is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    model, counts = language_model.train(docs.where(_fold("doc_id") != 1))
+    scored = language_model.score(docs, model, counts)
+    return scored.select(
+        "doc_id",
+        (_fold("doc_id") == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: documents with a toxicity below one half."""
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    return _without(docs, toxicity.score(docs, model).where("toxicity >= 0.5"))
+
+
+def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: one document of each group of identical texts."""
+    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: one document, the one with the smallest id, of each near-duplicate group."""
+    groups = near_duplicate_groups(docs, shingle_words=3, radius=3)
+    return _without(docs, groups.where("component_id != doc_id"))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: documents of each source up to its budget, each at most once.
+
+    The budget is nine tenths of all tokens, so sources above their target weight shrink.
+    """
+    placed = with_domain(docs)
+    counted = cut_lineage(with_token_counts(placed.select("doc_id", "text", *MIX_LEVELS)))
+    plan = mixing.mixture(counted, MIX_LEVELS, MIX_WEIGHTS, share=0.9, max_epochs=1)
+    return mixing.draw(placed, plan, MIX_LEVELS).select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Last stage: place of every document's tokens in training sequences."""
+    return place_documents(docs)
