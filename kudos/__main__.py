@@ -14,6 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from kudos.functions.columns import NEW_YORK
 from kudos.plans.jobs import JOB_NAMES, run_job
 
 
@@ -26,12 +27,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument(
         "--strict", action="store_true", help="fail on the first malformed line, write nothing"
     )
+    parser.add_argument("--zone", default=NEW_YORK, help="time zone of the hours in hour_impact")
     args = parser.parse_args(argv)
     base = args.input.rstrip("/")
     output = args.output or f"{base}-{args.job}-report"
     quarantine = None if args.strict else (args.quarantine or f"{base}-{args.job}-quarantine")
     spark = SparkSession.builder.appName(f"kudos-{args.job}").getOrCreate()
-    run_job(spark, args.job, args.input, output, quarantine, strict=args.strict)
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        # Beside the report, where all executors can write.
+        spark.sparkContext.setCheckpointDir(f"{output}-work")
+    run_job(spark, args.job, args.input, output, quarantine, strict=args.strict, zone=args.zone)
 
 
 if __name__ == "__main__":

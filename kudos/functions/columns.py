@@ -14,6 +14,8 @@ NEW_YORK = "America/New_York"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
+# The calendar repeats every 400 years, to the weekday.
+_CYCLE_SECONDS = 146_097 * 86_400
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +36,10 @@ def impact(
     return _col(upvotes) + _col(downvotes) + _col(comments)
 
 
+def _has_timestamp(epoch_seconds: Column) -> Column:
+    return epoch_seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+
+
 def local_seconds(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     """Seconds since 1970-01-01 00:00 on the ``zone`` wall clock at the given instant.
 
@@ -43,10 +49,10 @@ def local_seconds(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     session time zone, and both are cheap arithmetic on the zone rules.
     """
     t = _col(epoch_seconds)
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(t), zone)
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(F.when(_has_timestamp(t), t)), zone)
     # Instants beyond about 285,000 years from 1970 have no timestamp; they
     # get no local time instead of failing the whole job.
-    return F.when(F.abs(t) <= F.lit(_MAX_EPOCH_SECONDS), F.unix_seconds(shifted))
+    return F.when(_has_timestamp(t), F.unix_seconds(shifted))
 
 
 def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
@@ -55,8 +61,15 @@ def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Colum
 
 
 def local_hour(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
-    """Hour of day 0-23 on the ``zone`` wall clock (null for a null time)."""
-    return (F.pmod(local_seconds(epoch_seconds, zone), F.lit(86400)) / 3600).cast("int")
+    """Hour of day 0-23 on the ``zone`` wall clock (null for a null time).
+
+    Instants too far away for a timestamp are moved by whole calendar cycles to
+    a time with the same clock rules: the last known ones, or those before any.
+    """
+    t = _col(epoch_seconds)
+    near = F.pmod(t, F.lit(_CYCLE_SECONDS)) + F.when(t > 0, _CYCLE_SECONDS).otherwise(-2 * _CYCLE_SECONDS)
+    t = F.when(_has_timestamp(t), t).otherwise(near)
+    return (F.pmod(local_seconds(t, zone), F.lit(86400)) / 3600).cast("int")
 
 
 def local_date(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # sections, followed by the comma that ends it.  A comma is appended to the
 # line so the last field is terminated too.
 _FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+")*+),'
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

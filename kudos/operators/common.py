@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kudos.session import cut_lineage
+
 
 def join_small(
     big: DataFrame,
@@ -15,23 +16,17 @@ def join_small(
     on: str | Sequence[str],
     how: str = "inner",
     max_rows: int = 1_000_000,
-    cached: list | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after checking its size.
 
-    The small side is cached and counted first, so the count and the later
-    broadcast share one computation.  Within ``max_rows`` it is broadcast and
-    the big side is not shuffled; beyond it the cache is dropped, a normal
-    shuffle join is planned and adaptive execution handles skew.  A caller
-    that runs many such joins (one per micro-batch) passes ``cached`` to
-    collect the cached tables and unpersists them once its output is written.
+    The small side is written once to the checkpoint folder, so the count and the
+    join share one computation, and every call sees the data as it is then.
+    Within ``max_rows`` it is broadcast and the big side is not shuffled; beyond
+    it a shuffle join is planned and adaptive execution handles skew.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = cut_lineage(small)
     if small.count() <= max_rows:
-        if cached is not None:
-            cached.append(small)
-        return big.join(F.broadcast(small), on, how)
-    small.unpersist()
+        small = F.broadcast(small)
     return big.join(small, on, how)
 
 
@@ -49,11 +44,10 @@ def join_per_key(
     there are at most ``1 / hot_fraction`` of them, a proven bound, so their
     facts are broadcast and hot rows join in place without any shuffle.  The
     remaining rows take an ordinary shuffle join, in which no key is large.
-    ``facts`` is cached so measuring the total and joining share one
-    computation.
+    ``facts`` is written once to the checkpoint folder for both joins.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = cut_lineage(facts)
     total = facts.agg(F.sum(count_col)).first()[0] or 0
     hot = facts.where(F.col(count_col) > F.lit(hot_fraction * total))
     hot_rows = rows.join(F.broadcast(hot), keys)

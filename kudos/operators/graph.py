@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kudos.operators.common import join_per_key
 from kudos.operators.pairs import DEFAULT_BLOCK_SIZE, group_pairs
 from kudos.operators.prefix import exclusive_prefix
+from kudos.session import cut_lineage
 
 
 # --- co-rating graph -------------------------------------------------------
@@ -50,8 +51,19 @@ def co_rating_weights(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
 def co_rating_graph(
     ratings: DataFrame, min_weight: int = 2, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Edges ``(src, dst, weight)`` of the co-rating graph with weight >= ``min_weight``."""
-    return co_rating_weights(ratings, block_size).where(F.col("weight") >= min_weight)
+    """Edges ``(src, dst, weight)`` of the co-rating graph with weight >= ``min_weight``.
+
+    A customer with fewer (movie, rating) values than ``min_weight`` cannot be on
+    such an edge and is left out before pairs are made.
+    """
+    triples = cut_lineage(rating_triples(ratings))
+    few = (
+        triples.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < min_weight)
+    )
+    enough = triples.join(few, "customer_id", "left_anti")
+    pairs = group_pairs(enough, ["movie_id", "rating"], "customer_id", block_size)
+    weights = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    return weights.where(F.col("weight") >= min_weight)
 
 
 # --- predecessor graph -----------------------------------------------------

@@ -64,6 +64,7 @@ def triangles(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFra
     enumerated with the blocked pair join, so even the busiest node is spread
     over many tasks.
     """
+    edges = cut_lineage(edges)
     deg = degree(edges).select(F.col("customer_id").alias("n"), F.col("degree").alias("d"))
     e = (
         edges.select("src", "dst")
@@ -200,7 +201,7 @@ def pagerank(
     Every node has an edge, so no rank mass is lost to dangling nodes.  Two
     power steps run per written round, halving the lineage-cut writes.
     """
-    adj = both_directions(edges)
+    adj = both_directions(cut_lineage(edges))
     strength = adj.groupBy("node").agg(F.sum("weight").alias("s"))
     share = cut_lineage(
         adj.join(strength, "node").select(
@@ -282,21 +283,21 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 # --- communities -------------------------------------------------------------
 
 
-def label_propagation(edges: DataFrame, rounds: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Communities by weighted label propagation.
 
     Every node starts in its own community.  In each round half of the nodes
-    (alternating by a hash of the id, which prevents the two-cycle
-    oscillations of fully synchronous updates) adopt the label carrying the
-    most edge weight among their neighbors, keeping their current label when
-    it ties with the best and otherwise preferring the smaller label, so the
-    result is deterministic.  Stops once a full pass changes nothing.
+    (drawn anew by a hash, which prevents the two-cycle oscillations of fully
+    synchronous updates) adopt the label carrying the most edge weight among
+    their neighbors, keeping their current label when it ties with the best and
+    otherwise preferring the smaller label, so the result is deterministic.
+    Stops once no node prefers another label, and fails if that never happens.
     Returns ``customer_id, community_id, community_size``.
     """
+    written = Rounds(edges.sparkSession)
     adj = cut_lineage(both_directions(edges))
     labels = cut_lineage(adj.select(F.col("node")).distinct().withColumn("label", F.col("node")))
-    quiet = 0
-    for step_no in range(rounds):
+    for step_no in range(max_rounds):
         votes = (
             adj.join(labels.withColumnRenamed("node", "neighbor"), "neighbor")
             .groupBy("node", "label")
@@ -312,21 +313,21 @@ def label_propagation(edges: DataFrame, rounds: int = 20) -> DataFrame:
             .groupBy("node")
             .agg(F.max(key).alias("best"))
         )
-        turn = F.pmod(F.xxhash64("node"), F.lit(2)) == step_no % 2
-        step = cut_lineage(
+        turn = F.pmod(F.xxhash64("node", F.lit(step_no)), F.lit(2)) == 0
+        wish = -F.col("best.neg_label")
+        step = written.write(
+            "labels",
             labels.join(best, "node", "left").select(
                 "node",
-                F.when(turn & F.col("best").isNotNull(), -F.col("best.neg_label"))
-                .otherwise(F.col("label"))
-                .alias("label"),
-                F.col("label").alias("old"),
-            )
+                F.when(turn, wish).otherwise(F.col("label")).alias("label"),
+                (wish != F.col("label")).alias("unsettled"),
+            ),
         )
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels = step.select("node", "label")
-        quiet = quiet + 1 if changed == 0 else 0
-        if quiet >= 2:
+        if step.where("unsettled").isEmpty():
             break
+    else:
+        raise RuntimeError("communities did not settle")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("community_id"), "community_size"

@@ -3,9 +3,9 @@
 A group of ``n`` members yields ``n(n-1)/2`` pairs.  A plain self-join on
 the group key sends every pair of a hot group to one task.  Here each group
 is split into ``s = ceil(n / block_size)`` blocks by a hash of the member, and
-the pairs of the group are produced in ``s * s`` cells ``(i, j)``: the left
+the pairs of the group are produced in cells ``(i, j)`` with ``i <= j``: the left
 side of cell ``(i, j)`` holds block ``i`` and the right side block ``j``.
-Each member is replicated ``s`` times per side, and each cell joins at most
+Each member is replicated ``s + 1`` times in all, and each cell joins at most
 about ``block_size**2`` candidate pairs, spread over the cluster by the
 shuffle on ``(group, i, j)``.  Small groups have ``s = 1`` and cost no
 replication.  Every unordered pair ``a < b`` appears in exactly one cell.
@@ -47,21 +47,20 @@ def group_pairs(
     blocked = join_small(members, sizes, groups, max_rows=max_broadcast_groups).withColumn(
         "block", F.pmod(F.xxhash64(F.col(member)), F.col("blocks")).cast("int")
     )
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = blocked.select(
         *groups,
-        F.col(member).alias("src"),
+        F.col(member).alias("a"),
         F.col("block").alias("cell_i"),
-        partner.alias("cell_j"),
+        F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("cell_j"),
     )
     right = blocked.select(
         *groups,
-        F.col(member).alias("dst"),
-        partner.alias("cell_i"),
+        F.col(member).alias("b"),
+        F.explode(F.sequence(F.lit(0), F.col("block"))).alias("cell_i"),
         F.col("block").alias("cell_j"),
     )
     return (
         left.join(right, [*groups, "cell_i", "cell_j"])
-        .where(F.col("src") < F.col("dst"))
-        .select(*groups, "src", "dst")
+        .where((F.col("cell_i") < F.col("cell_j")) | (F.col("a") < F.col("b")))
+        .select(*groups, F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
     )

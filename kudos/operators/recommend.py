@@ -20,6 +20,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kudos.session import cut_lineage
+
 MIN_RATING = 1.0
 MAX_RATING = 5.0
 
@@ -148,7 +150,6 @@ def movie_recommendations(
     ratings: DataFrame,
     movies: DataFrame,
     k: int = 10,
-    light_limit: int = 100,
     rank: int = 10,
     reg: float = 0.1,
     iterations: int = 10,
@@ -156,18 +157,16 @@ def movie_recommendations(
 ) -> DataFrame:
     """Top ``k`` catalogue movies per customer that the customer has not rated.
 
-    ALS is fitted to the in-range ratings and recommends by predicted rating.
-    A customer who rated ``r`` movies needs ``r + k`` candidates for ``k``
-    unrated ones to remain, so customers with at most ``light_limit`` ratings
-    get ``light_limit + k`` candidates and heavier customers get a list sized
-    for the heaviest of them: nobody runs short, and the per-customer top-k
-    keeps its partial group limit before the shuffle.
+    ALS is fitted to the in-range ratings of catalogue movies and recommends by
+    predicted rating.  Of ``r + k`` candidates at least ``k`` are not among a
+    customer's ``r`` rated ones, so customers get lists by the power of two above
+    their ``r``.  Customers without a usable rating get the movies of the best mean.
     """
-    usable = in_rating_range(ratings).select(
-        F.col("customer_id").cast("int").alias("customer_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
-        "rating",
+    catalog = movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    listed = cut_lineage(
+        ratings.join(catalog, "movie_id", "left_semi").select("customer_id", "movie_id", "rating")
     )
+    usable = in_rating_range(listed)
     model = ALS(
         userCol="customer_id",
         itemCol="movie_id",
@@ -177,32 +176,53 @@ def movie_recommendations(
         maxIter=iterations,
         seed=seed,
         coldStartStrategy="drop",
-    ).setPredictionCol("score").fit(usable)
-    rated = ratings.select("customer_id", "movie_id").distinct()
-    users = rated.groupBy(F.col("customer_id").cast("int").alias("customer_id")).agg(
-        F.count(F.lit(1)).alias("rated")
-    )
-    light = users.where(F.col("rated") <= light_limit)
-    heavy = users.where(F.col("rated") > light_limit)
-    heavy_max = heavy.agg(F.max("rated")).first()[0]
-    lists = model.recommendForUserSubset(light, light_limit + k)
-    if heavy_max is not None:
-        lists = lists.unionByName(model.recommendForUserSubset(heavy, int(heavy_max) + k))
-    candidates = lists.select(
-        F.col("customer_id").cast("long").alias("customer_id"),
-        F.explode("recommendations").alias("rec"),
-    ).select(
-        "customer_id",
-        F.col("rec.movie_id").cast("long").alias("movie_id"),
-        F.col("rec.rating").alias("score"),
+    ).setPredictionCol("score").fit(
+        usable.select(F.col("customer_id").cast("int"), F.col("movie_id").cast("int"), "rating")
     )
-    catalog = movies.select("movie_id").distinct()
-    fresh = candidates.join(catalog, "movie_id", "left_semi").join(
-        rated, ["customer_id", "movie_id"], "left_anti"
+    rated = listed.select("customer_id", "movie_id").distinct()
+    known = usable.select("customer_id").distinct().withColumn("known", F.lit(True))
+    counts = ratings.select("customer_id").distinct().join(
+        rated.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rated")), "customer_id", "left"
     )
+    size = F.ceil(F.log2(F.coalesce("rated", F.lit(0)) + 1)).cast("int").alias("size")
+    users = cut_lineage(counts.join(known, "customer_id", "left").select("customer_id", size, "known"))
+    candidates = _popular_movies(users.where("known IS NULL"), usable, catalog, k)
+    for (size,) in users.where("known").select("size").distinct().orderBy("size").collect():
+        some = users.where(F.col("known") & (F.col("size") == size)).select(F.col("customer_id").cast("int"))
+        lists = model.recommendForUserSubset(some, 2**size + k)
+        candidates = candidates.unionByName(
+            lists.select(F.col("customer_id").cast("long"), F.explode("recommendations").alias("rec")).select(
+                "customer_id",
+                F.col("rec.movie_id").cast("long").alias("movie_id"),
+                F.col("rec.rating").alias("score"),
+            )
+        )
+    fresh = candidates.join(rated, ["customer_id", "movie_id"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return (
         fresh.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("customer_id", "rank", "movie_id", "score")
     )
+
+
+def _popular_movies(users: DataFrame, usable: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """The movies of the best mean for each of ``users``, enough that ``k`` unrated ones remain.
+
+    Means are shrunk towards 3 stars, so that a single vote does not win.
+    """
+    largest = users.agg(F.max("size")).first()[0] or 0
+    mean = ((F.sum("rating") + 30) / (F.count("rating") + 10)).cast("float").alias("score")
+    best = (
+        catalog.join(usable.select("movie_id", "rating"), "movie_id", "left")
+        .groupBy("movie_id")
+        .agg(F.coalesce(mean, F.lit(3.0)).cast("float").alias("score"))
+        .orderBy(F.desc("score"), "movie_id")
+        .limit(2**largest + k)
+        .agg(F.collect_list(F.struct("movie_id", "score")))
+        .first()[0]
+    )
+    movies = F.array(*(F.struct(F.lit(r.movie_id).cast("long").alias("movie_id"), F.lit(r.score).cast("float").alias("score")) for r in best))
+    if not best:
+        return users.select("customer_id", F.lit(0).cast("long").alias("movie_id"), F.lit(0.0).cast("float").alias("score")).limit(0)
+    return users.select("customer_id", F.explode(movies).alias("rec")).select("customer_id", "rec.movie_id", "rec.score")

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kudos.session import cut_lineage
+
 from kudos.functions.columns import normalize_board
 from kudos.operators.engagement import scored
 
@@ -95,7 +97,8 @@ def heavy_hitters(
     summaries = df.select(F.col(item).cast("long").alias("item")).mapInPandas(
         _misra_gries(counters), "item long, count long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    # Written once, so that the total and the candidates come from one pass over the rows.
+    merged = cut_lineage(summaries.groupBy("item").agg(F.sum("count").alias("count")))
     total = merged.where(F.col("item").isNull()).select(
         F.lit(0).alias("one"), F.col("count").alias("total")
     )

@@ -24,7 +24,8 @@ def _workspace(spark: SparkSession, name: str) -> str:
 
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     schema = spark.read.parquet(table_path(folder, table)).schema
-    return sj.stream_files(spark, folder, schema, file_pattern=f"{table}.parquet")
+    # As a pattern the path may name one file or a folder of part files.
+    return sj.stream_files(spark, f"{table_path(folder, table)[:-1]}[t]", schema)
 
 
 def _run(query) -> None:

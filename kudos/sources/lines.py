@@ -29,11 +29,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every text file under ``path``, numbering lines from 1 per file.
 
     Output columns: ``file_path`` (full path, used for ordering), ``file_name``,
-    ``line_no`` and ``value``.  A trailing line terminator does not create an
+    ``line_no`` and ``value``.  ``file_name`` includes the subfolders below
+    ``path``, so files of the same name stay apart.  A trailing line terminator does not create an
     extra empty line; blank lines inside a file are kept.
     """
     scan = spark.read.option("recursiveFileLookup", "true").text(path)
-    return number_lines(with_file_columns(scan))
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getRawPath()
+    below = F.regexp_replace("file_path", r"^[^:/]+:(//[^/]*)?", "")
+    below = F.when(below.startswith(f"{root.rstrip('/')}/"), F.substring(below, len(root.rstrip("/")) + 2, 1 << 30))
+    folders = F.coalesce(F.regexp_extract(below, "^(.*/)[^/]*$", 1), F.lit(""))
+    files = with_file_columns(scan).withColumn("file_name", F.concat(folders, "file_name"))
+    return number_lines(files)
 
 
 def with_file_columns(text: DataFrame) -> DataFrame:
@@ -46,13 +53,12 @@ def with_file_columns(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, cached: list | None = None) -> DataFrame:
+def number_lines(scanned: DataFrame) -> DataFrame:
     """Add per-file line numbers to rows straight from a text scan.
 
     ``scanned`` must come directly from the scan (no shuffle in between), with
     the columns of :func:`with_file_columns`, and hold whole files - as a
-    batch read or one micro-batch of a file stream does.  The small per-split
-    table is cached; pass ``cached`` to receive it for unpersisting.
+    batch read or one micro-batch of a file stream does.
     """
     raw = scanned.withColumn("row_id", F.monotonically_increasing_id())
     # Rows of one split are contiguous in one scan task, so their ids are
@@ -71,9 +77,7 @@ def number_lines(scanned: DataFrame, cached: list | None = None) -> DataFrame:
     )
     # The split table has one row per input split (input bytes divided by the
     # split size), so it is broadcast when its checked size allows.
-    joined = join_small(
-        raw, offsets, ["file_path", "block_start"], max_rows=2_000_000, cached=cached
-    )
+    joined = join_small(raw, offsets, ["file_path", "block_start"], max_rows=500_000)
     return joined.select(
         "file_path",
         "file_name",

@@ -135,13 +135,13 @@ def start_hourly_windows(
     posts: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Posts and impact per one-hour tumbling event-time window (UTC hours)."""
-    event_time = F.timestamp_seconds("unix_time")
+    # Whole hours of the number itself, which also holds for times without a timestamp.
+    start = F.try_subtract(F.col("unix_time"), F.pmod("unix_time", F.lit(3600)))
     totals = (
         scored(posts)
         .where(F.col("unix_time").isNotNull())
-        .groupBy(F.window(event_time, "1 hour").alias("w"))
+        .groupBy(start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("posts"), F.sum("impact").alias("impact"))
-        .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "posts", "impact")
     )
     return _start(totals, batch_writer(output), checkpoint, "update", available_now, "hourly_windows")
 
@@ -198,15 +198,12 @@ def read_dedup_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 def _ingest_writer(rows_table: str, quarantine_table: str, classify, typed):
     def write(lines: DataFrame, batch_id: int) -> None:
-        cached: list[DataFrame] = []
         if "line_no" not in lines.columns:
             # Raw text: a micro-batch holds whole files, so lines are numbered here.
-            lines = number_lines(lines, cached)
+            lines = number_lines(lines)
         classified = classify(lines.select("file_name", "line_no", "value"))
         write_batch(typed(ing.well_formed(classified)), rows_table, batch_id)
         write_batch(ing.quarantine(classified), quarantine_table, batch_id)
-        for df in cached:
-            df.unpersist()
 
     return write
 
