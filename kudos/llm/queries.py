@@ -114,7 +114,7 @@ def _fold(id_col: str) -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
     """Train on the labelled documents outside the held-out fold 0."""
     known = labels.where(_fold("doc_id") != 0).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id"))
+    return toxicity.train(docs, known)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

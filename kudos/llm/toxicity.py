@@ -131,17 +131,30 @@ def _term_lists(docs: DataFrame) -> DataFrame:
 
 
 def train(
-    labelled: DataFrame, most_rows: int = 12_000, least_documents: int = 8, least_signal: float = 4.0, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    most_rows: int = 12_000,
+    least_documents: int = 8,
+    least_signal: float = 4.0,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> FactorizationMachine:
-    """Fit the machine on ``(id, label, text)`` rows; rows with a null label are left out.
+    """Fit the machine on the ``docs`` that have a row ``(id_col, label)`` in ``labels``.
 
-    At most ``most_rows`` labelled rows are used, drawn at random.  Terms count
-    if they occur in ``least_documents`` of them and their share of label 1 is off
-    the average by ``least_signal`` standard errors, which leaves out chance.
+    Rows with a null label are left out.  At most ``most_rows`` labels are used, drawn
+    at random before any text is read.  Terms count if they occur in
+    ``least_documents`` of the texts and their share of label 1 is off the average by
+    ``least_signal`` standard errors, which leaves out chance.
     """
-    known = labelled.where(F.col("label").isNotNull())
-    sample = known.orderBy(F.xxhash64(F.lit(seed), "id"), "text").limit(most_rows)
-    lists = cut_lineage(_term_lists(sample.select(F.col("label").cast("int"), "text").repartition(16)))
+    known = labels.where(F.col("label").isNotNull()).select(F.col(id_col).alias("id"), F.col("label").cast("int"))
+    # A first cut by hash leaves little more than the sample for the exact limit.
+    part = min(1.0, 1.2 * most_rows / max(1, known.count()))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) <= int(part * (1 << 30))
+    sample = cut_lineage(known.where(drawn).limit(most_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(sample), "id")
+    lists = cut_lineage(_term_lists(sample.select("label", "text")))
     count, positive = lists.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     rate = positive / max(1, count)
     error = F.sqrt(F.lit(max(rate * (1 - rate), 1e-9)) / F.col("n"))

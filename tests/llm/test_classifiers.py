@@ -71,12 +71,13 @@ def test_toxicity_on_held_out_rows(spark):
         if label:  # a made-up insult with changing endings
             words[rng.randrange(len(words))] = "zorgle" + rng.choice(["", "s", "ing", "d"])
         rows.append((i, int(label), " ".join(words)))
-    known = spark.createDataFrame([*rows[:1000], (5000, None, "zorgle"), (5001, 0, None)], "id long, label int, text string")
-    model = toxicity.train(known)
+    known = spark.createDataFrame([*rows[:1000], (5000, None, "zorgle"), (5001, 0, None)], "doc_id long, label int, text string")
+    labels = known.select("doc_id", "label")
+    model = toxicity.train(known, labels)
     odd = [(9000, 0, None), (9001, 0, ""), (9002, 1, "word " * 30_000 + "Zorgles!"), (9002, 1, "zorgle")]
     docs = spark.createDataFrame([*rows[1000:], *odd], "doc_id long, toxicity int, text string")
     scores = toxicity.score(docs, model).collect()
     wrong = [r.doc_id for r in scores if (r.toxicity >= 0.5) != (r.doc_id % 5 == 0 if r.doc_id < 9000 else r.doc_id == 9002)]
     assert len(scores) == 504 and len(wrong) <= 5 and not {9000, 9001} & set(wrong)
     assert toxicity.score(docs.limit(0), model).count() == 0
-    assert toxicity.score(docs.limit(2), toxicity.train(known.limit(0))).count() == 2
+    assert toxicity.score(docs.limit(2), toxicity.train(known, labels.limit(0))).count() == 2
