@@ -86,11 +86,18 @@ def test_local_clock_ignores_session_zone(spark, zone):
     ]
 
 
-def test_out_of_range_instants_get_no_hour(spark):
+def test_far_instants_follow_the_calendar_cycle(spark):
+    from datetime import datetime
+    from zoneinfo import ZoneInfo
+
     from kudos.functions.columns import local_hour
 
-    df = spark.createDataFrame([(9_000_000_000_001,), (-(2**62),), (1710054000,)], "t long")
-    assert [r.h for r in df.select(local_hour("t").alias("h")).collect()] == [None, None, 3]
+    late, early, near = 9_000_000_000_001, -(2**62), 1710054000
+    same_date = late % (146_097 * 86_400) + 146_097 * 86_400
+    late_hour = datetime.fromtimestamp(same_date, ZoneInfo("America/New_York")).hour
+    early_hour = (early - 17_762) % 86_400 // 3600  # local mean time, 4:56:02 behind
+    df = spark.createDataFrame([(late,), (early,), (near,)], "t long")
+    assert [r.h for r in df.select(local_hour("t").alias("h")).collect()] == [late_hour, early_hour, 3]
 
 
 def test_median_even_odd_and_repeats(spark):
