@@ -36,6 +36,7 @@ def join_per_key(
     key: str | Sequence[str],
     count_col: str,
     hot_fraction: float = 0.001,
+    how: str = "inner",
 ) -> DataFrame:
     """Attach per-key facts to rows without sending a hot key to one task.
 
@@ -44,7 +45,8 @@ def join_per_key(
     there are at most ``1 / hot_fraction`` of them, a proven bound, so their
     facts are broadcast and hot rows join in place without any shuffle.  The
     remaining rows take an ordinary shuffle join, in which no key is large.
-    ``facts`` is written once to the checkpoint folder for both joins.
+    ``facts`` is written once to the checkpoint folder for both joins.  ``how`` may
+    be ``left`` to keep rows without facts.
     """
     keys = [key] if isinstance(key, str) else list(key)
     facts = cut_lineage(facts)
@@ -52,6 +54,6 @@ def join_per_key(
     hot = facts.where(F.col(count_col) > F.lit(hot_fraction * total))
     hot_rows = rows.join(F.broadcast(hot), keys)
     cold_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(
-        facts.where(F.col(count_col) <= F.lit(hot_fraction * total)), keys
+        facts.where(F.col(count_col) <= F.lit(hot_fraction * total)), keys, how
     )
     return hot_rows.unionByName(cold_rows)

@@ -8,11 +8,15 @@ serve as independent checks in the tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kudos.operators import audience
 from kudos.operators import engagement as eng
 from kudos.operators import reposts
 from kudos.operators import sketches
+from kudos.session import checkpoint_dir
 from kudos.sources.tables import read_table
 
 
@@ -150,6 +154,22 @@ def approx_top_photos(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_photos(_posts(spark, folder))
 
 
+def title_word_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title word, its posts' mean impact against the usual impact of their images."""
+    return audience.title_word_lift(_posts(spark, folder))
+
+
+def board_image_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Images that appeared on one board before they reached another."""
+    return audience.board_image_flow(_posts(spark, folder))
+
+
+def post_impact_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted impact of posts from 2024 on; the model is saved under the checkpoint folder."""
+    model_path = f"{checkpoint_dir(spark).rstrip('/')}/kudos-models/impact-{uuid.uuid4().hex}"
+    return audience.post_impact_prediction(_posts(spark, folder), model_path)
+
+
 # --- SQL statements of the exact results -------------------------------------
 
 _IMPACT = "(upvotes + downvotes + comments)"
@@ -300,3 +320,21 @@ SELECT {_BOARD} AS board, CAST(date_trunc('month', {_NY_CLOCK}) AS DATE) AS mont
        CAST(sum({_IMPACT}) AS BIGINT) AS impact
 FROM photo_posts WHERE board IS NOT NULL AND unix_time IS NOT NULL GROUP BY 1, 2
 """
+
+TITLE_WORD_LIFT_SQL = rf"""
+WITH counted AS (SELECT *, {_IMPACT} AS impact FROM photo_posts WHERE {_COUNTED}),
+     usual AS (SELECT photo_id, avg(impact) AS usual FROM counted GROUP BY photo_id),
+     words AS (SELECT photo_id, impact,
+                      unnest(list_distinct(regexp_extract_all(lower(title), '[\p{{L}}\p{{M}}\p{{N}}]+'))) AS word
+               FROM counted)
+SELECT word, count(*) AS posts, avg(impact) AS mean_impact, avg(usual) AS expected_impact,
+       CASE WHEN avg(usual) <> 0 THEN avg(impact) / avg(usual) END AS lift
+FROM words JOIN usual USING (photo_id) GROUP BY word
+"""
+
+BOARD_IMAGE_FLOW_SQL = f"""
+WITH reached AS (SELECT photo_id, {_BOARD} AS board, min(unix_time) AS at
+                 FROM photo_posts WHERE board IS NOT NULL AND unix_time IS NOT NULL GROUP BY ALL)
+SELECT a.board AS from_board, b.board AS to_board, count(*) AS images
+FROM reached a JOIN reached b ON a.photo_id = b.photo_id AND a.at < b.at GROUP BY ALL
+"""

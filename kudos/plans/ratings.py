@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kudos.operators import quality, ratings as rt, recommend, sketches
+from kudos.operators import quality, ratings as rt, recommend, sketches, taste
 from kudos.session import checkpoint_dir
 from kudos.sources.tables import read_table
 
@@ -112,6 +112,16 @@ def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.movie_recommendations(_ratings(spark, folder), _movies(spark, folder))
 
 
+def also_liked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, the ten movies most alike in who liked them."""
+    return taste.also_liked_movies(_ratings(spark, folder))
+
+
+def customer_co_rating_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that each customer's five closest co-rating neighbours like and they never rated."""
+    return taste.neighbor_recommendations(_ratings(spark, folder))
+
+
 # --- SQL statements of the exact results -------------------------------------
 
 
@@ -221,3 +231,31 @@ SELECT movie_id, CAST(year(rated_on) AS INTEGER) AS year, count(*) AS ratings,
        avg(rating) AS mean_rating
 FROM movie_ratings WHERE rating IS NOT NULL AND rated_on IS NOT NULL GROUP BY 1, 2
 """
+
+_LIKES = "(SELECT DISTINCT customer_id, movie_id FROM movie_ratings WHERE rating BETWEEN 4 AND 5)"
+
+ALSO_LIKED_MOVIES_SQL = f"""
+WITH sizes AS (SELECT movie_id, count(*) AS n FROM {_LIKES} GROUP BY movie_id),
+     both_like AS (SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS customers
+                   FROM {_LIKES} a JOIN {_LIKES} b ON a.customer_id = b.customer_id AND a.movie_id <> b.movie_id
+                   GROUP BY ALL HAVING count(*) >= 2),
+     alike AS (SELECT p.*, customers / CAST(a.n + b.n - customers AS DOUBLE) AS similarity
+               FROM both_like p JOIN sizes a ON a.movie_id = p.movie_id JOIN sizes b ON b.movie_id = other_movie_id)
+SELECT movie_id,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_movie_id) AS INTEGER) AS rank,
+       other_movie_id, customers, similarity
+FROM alike QUALIFY rank <= 10
+"""
+
+CUSTOMER_CO_RATING_RECOMMENDATIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT movie_id, rating, customer_id FROM movie_ratings WHERE rating IS NOT NULL),
+     links AS (SELECT a.customer_id, b.customer_id AS neighbor_id, count(*) AS weight
+               FROM t a JOIN t b ON a.movie_id = b.movie_id AND a.rating = b.rating AND a.customer_id <> b.customer_id
+               GROUP BY a.customer_id, b.customer_id HAVING count(*) >= 2
+               QUALIFY row_number() OVER (PARTITION BY a.customer_id ORDER BY count(*) DESC, b.customer_id) <= 5)
+SELECT l.customer_id, m.movie_id, count(*) AS neighbors, CAST(sum(weight) AS BIGINT) AS weight,
+       CAST(row_number() OVER (PARTITION BY l.customer_id ORDER BY sum(weight) DESC, m.movie_id) AS INTEGER) AS rank
+FROM links l JOIN {_LIKES} m ON m.customer_id = l.neighbor_id
+     ANTI JOIN movie_ratings r ON r.customer_id = l.customer_id AND r.movie_id = m.movie_id
+GROUP BY l.customer_id, m.movie_id
+"""

@@ -24,6 +24,7 @@ from kudos.operators.ratings import latest_ratings
 from kudos.sources import ingest as ing
 from kudos.sources.lines import number_lines, with_file_columns
 from kudos.streaming.sinks import (
+    MergedTable,
     batch_writer,
     read_all,
     read_last_batch,
@@ -241,29 +242,30 @@ def start_ingest_rating_lines(
 # --- upsert --------------------------------------------------------------------
 
 
-def merge_latest_ratings(batch: DataFrame, target: str, batch_id: int) -> None:
-    """Merge a batch of rating events into the current-ratings table at ``target``.
+def merge_latest_ratings(batch: DataFrame, target: MergedTable) -> None:
+    """Merge a batch of rating events into the current-ratings table ``target``.
 
-    The table is a log of per-batch winners: this batch's best row per
-    (customer, movie) is written under its batch id.  The current table keeps,
-    per key, the winner over all batches (:func:`read_latest_ratings`).  The
-    winner is a maximum, so batches may come in any order and merging the
-    same batch again changes nothing.
+    The table holds one row per (customer, movie): the winner of the stored and the
+    arriving rows.  The winner is a maximum, so batches may come in any order and
+    merging the same batch again changes nothing.
     """
-    write_batch(latest_ratings(batch), target, batch_id)
+    best = latest_ratings(batch)
+    stored = target.read(batch.sparkSession)
+    target.replace(best if stored is None else latest_ratings(stored.unionByName(best)))
 
 
 def read_latest_ratings(spark: SparkSession, target: str) -> DataFrame:
-    """The current rating per (customer_id, movie_id)."""
-    return latest_ratings(read_all(spark, target))
+    """The current rating per (customer_id, movie_id), as stored."""
+    return MergedTable(target).read(spark)
 
 
 def start_upsert_latest_ratings(
     ratings: DataFrame, target: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Merge every arriving batch of rating events into ``target``."""
+    table = MergedTable(target)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        merge_latest_ratings(df, target, batch_id)
+        merge_latest_ratings(df, table)
 
     return _start(ratings, merge, checkpoint, "append", available_now, "upsert_latest_ratings")

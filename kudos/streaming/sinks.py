@@ -13,6 +13,9 @@ same rows and nothing is counted twice.  Readers assemble the current state:
 
 :func:`compact_latest` folds the batches of an update-mode table into a
 snapshot so readers of the current state stop re-reading old batches.
+
+:class:`MergedTable` is for results that are merged with what is stored: it holds
+the merged rows themselves and replaces them as a whole.
 """
 
 from __future__ import annotations
@@ -114,3 +117,42 @@ def compact_latest(
     )
     current = newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
     write_batch(current, snapshots, through)
+
+
+class MergedTable:
+    """A table replaced as a whole, in numbered versions below ``path``.
+
+    The current version is the newest complete one (``version=<n>`` with Spark's
+    ``_SUCCESS`` mark), so a write that failed is never read.  Only one query may
+    write to a table.  Versions that this object wrote are deleted two versions
+    later, when readers of the one before the current have had time to finish.
+    """
+
+    def __init__(self, path: str):
+        self._path = path.rstrip("/")
+        self._written: list[str] = []
+
+    def _numbers(self, spark: SparkSession, mark: str = "") -> list[int]:
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self._path}/version=*{mark}")
+        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [int(str(f.getPath()).split("version=")[-1].split("/")[0]) for f in found or []]
+
+    def current(self, spark: SparkSession) -> str | None:
+        """Folder of the current version, an ordinary Parquet table; None before the first."""
+        complete = self._numbers(spark, "/_SUCCESS")
+        return f"{self._path}/version={max(complete)}" if complete else None
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of the current version; None before the first."""
+        folder = self.current(spark)
+        return spark.read.parquet(folder) if folder else None
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may draw on the current version, the next one."""
+        spark = rows.sparkSession
+        folder = f"{self._path}/version={max(self._numbers(spark), default=-1) + 1}"
+        rows.write.parquet(folder)
+        self._written.append(folder)
+        if len(self._written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)

@@ -11,7 +11,7 @@ from kudos.operators import engagement, ratings
 from kudos.sources import ingest as ing
 from kudos.sources.tables import read_table
 from kudos.streaming import jobs as sj
-from kudos.streaming.sinks import write_batch
+from kudos.streaming.sinks import MergedTable, write_batch
 from tests.compare import assert_same_rows
 from tests.conftest import scale_folder
 
@@ -99,13 +99,30 @@ def test_dedup_and_ingest_streams(spark, movie_ratings, scratch):
 
 
 def test_upsert_is_order_free_and_idempotent(spark, movie_ratings, scratch):
-    target = os.path.join(scratch, "latest")
+    table = MergedTable(os.path.join(scratch, "latest"))
     parts = movie_ratings.randomSplit([1.0, 1.0, 1.0], seed=4)
-    for batch_id, part in reversed(list(enumerate(parts))):
-        sj.merge_latest_ratings(part, target, batch_id)
-    sj.merge_latest_ratings(parts[1], target, 1)  # the same batch merged again
+    for part in (parts[2], parts[1], parts[0], parts[1]):  # out of order, and one batch again
+        sj.merge_latest_ratings(part, table)
     expected = ratings.latest_ratings(movie_ratings).toPandas()
-    assert_same_rows(sj.read_latest_ratings(spark, target).toPandas(), expected)
+    assert_same_rows(spark.read.parquet(table.current(spark)).toPandas(), expected)
+    assert sorted(os.listdir(os.path.join(scratch, "latest"))) == ["version=2", "version=3"]
+
+
+def test_upsert_target_has_one_row_per_key_after_a_restart(spark, movie_ratings, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    _run_in_two_sessions(sj.start_upsert_latest_ratings, movie_ratings, landing, out, ckpt)
+    expected = ratings.latest_ratings(movie_ratings).toPandas()
+    assert_same_rows(spark.read.parquet(MergedTable(out).current(spark)).toPandas(), expected)
+
+
+def test_failed_version_of_a_merged_table_is_not_read(spark, scratch):
+    table = MergedTable(os.path.join(scratch, "t"))
+    assert table.read(spark) is None
+    table.replace(spark.range(3))
+    os.makedirs(os.path.join(scratch, "t", "version=1", "_temporary"))
+    assert table.read(spark).count() == 3
+    table.replace(table.read(spark).union(spark.range(3)))
+    assert table.current(spark).endswith("version=2") and table.read(spark).count() == 6
 
 
 def test_replayed_batch_overwrites_its_own_output(spark, scratch):
