@@ -25,7 +25,7 @@ def test_prediction_beats_movie_mean(spark, movie_ratings, tmp_path):
     train = usable.where(~recommend.is_test_row())
     test = usable.where(recommend.is_test_row())
     assert pred.count() == test.count()
-    assert pred.agg(F.min("prediction"), F.max("prediction")).first() >= (1.0, 1.0)
+    assert pred.where(~F.col("prediction").between(1, 5) | F.isnan("prediction") | F.isnull("prediction")).isEmpty()
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
     seen = (
         pred.join(means, "movie_id")
