@@ -100,10 +100,9 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.totals(spark, table)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's address is allowed, by rule or else by the learned model."""
-    model = url_filter.train(url_filter.labelled_urls(spark))
-    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES, model)
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether each page's address is allowed, by rule or else by a model of ``labelled`` addresses."""
+    return url_filter.judge(pages, URL_RULES, url_filter.train(labelled))
 
 
 def _fold(id_col: str) -> Column:

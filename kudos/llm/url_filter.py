@@ -16,37 +16,12 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 18
 GRAM_SIZES = (3, 4, 5)
 
-# Words that are typical of the hosts a text corpus should not take in, and of ordinary ones.
-BLOCKED_WORDS = """
-casino poker slots jackpot roulette bets betting bingo lottery gamble winbig winner prize bonus
-pills pharma viagra cialis meds dieting weightloss steroid
-adult xxx porn sex nude escort camgirls dating hookup
-spam linkfarm seofarm doorway clickbait scam phishing malware virus hack
-ads adserver advert banner popunder tracker tracking track clicks affiliate pixel
-free cheap discount replica fakes loans payday quickcash crypto-win warez torrent cracked keygen
-""".split()
-ORDINARY_WORDS = """
-library museum school university college institute science physics chemistry biology history
-archive journal news times herald gazette weather travel guide hotel garden kitchen recipes cooking
-music theatre cinema books reading poetry writing language grammar dictionary encyclopedia wiki
-health hospital clinic nursing city council government parliament court law justice police
-software engineering python database network computer developer forum community support docs manual
-football tennis cycling running swimming mountain forest river ocean island bridge station railway
-farmer market bakery coffee flowers animals birds horses planet energy solar water climate
-other another thread theory anthem nation station motion rather either thing than then there
-thirst earth north south father mother weather feather leather together gather author athlete
-first best west east street master sister minister register artist tourist history story
-answer question reader writer teacher student family village castle church bridge harbour
-""".split()
-HOST_FORMS = ("{}.example.com", "www.{}.example.org", "m.{}-{}.example.net", "blog.{}-{}.example")
-PATH_FORMS = ("/en/12.html", "/de/12", "/fr/12/", "/es/12", "/")
-
 
 class Rule(NamedTuple):
     host: str
@@ -58,18 +33,6 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``(host, path, label)``: made-up addresses from the word lists; label 1 is to be blocked."""
-    rows = [
-        (host.format(word, other), path, label)
-        for words, label in ((BLOCKED_WORDS, 1), (ORDINARY_WORDS, 0))
-        for word, other in zip(words, words[1:] + words[:1])
-        for host in HOST_FORMS
-        for path in PATH_FORMS
-    ]
-    return spark.createDataFrame(rows, "host string, path string, label int")
-
-
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for a null or an address without ``://``."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -94,9 +57,13 @@ def _featurize(addresses: DataFrame) -> DataFrame:
     return hashed.transform(addresses.withColumn("address", text).withColumn("grams", grams)).drop("address", "grams")
 
 
-def train(labelled: DataFrame, regularization: float = 0.001) -> LogisticRegressionModel:
-    """Fit the model on ``(host, path, label)`` rows, a table small enough for one partition."""
-    model = LogisticRegression(regParam=regularization, probabilityCol="chances")
+def train(labelled: DataFrame, regularization: float = 0.0001) -> LogisticRegressionModel:
+    """Fit the model on ``(host, path, label)`` rows, a table small enough for one partition.
+
+    Features are not standardized: that would favour n-grams seen once, which
+    single out addresses of the table and say nothing about others.
+    """
+    model = LogisticRegression(regParam=regularization, standardization=False, probabilityCol="chances")
     return model.fit(_featurize(labelled.coalesce(1)))
 
 

@@ -18,7 +18,13 @@ RULES = (
 
 @pytest.fixture(scope="module")
 def url_model(spark):
-    return url_filter.train(url_filter.labelled_urls(spark))
+    """A model of made-up addresses: those with a word starting in "zorg" are to be blocked."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefghijklm", k=rng.randint(4, 9)))
+    plain = [(f"{word()}.{word()}.com", f"/{word()}", 0) for _ in range(400)]
+    blocked = [(f"{word()}-zorg{word()}.com", f"/{word()}", 1) for _ in range(50)]
+    blocked += [(f"{word()}.com", f"/{word()}/zorg{word()}", 1) for _ in range(50)]
+    return url_filter.train(spark.createDataFrame(plain + blocked, "host string, path string, label int"))
 
 
 def test_rules_and_parts(spark, url_model):
@@ -43,13 +49,14 @@ def test_rules_and_parts(spark, url_model):
     assert url_filter.judge(pages.limit(0), RULES, url_model).count() == 0
 
 
-def test_url_model_on_unseen_hosts(spark, url_model):
-    blocked = ["casino-palace.example.com", "my-porn-clips.example", "spam-links.example.org", "payday-cash.example"]
-    allowed = ["history-society.example.com", "riverside.example", "state-university.example.org", "cooking-club.example"]
-    pages = spark.createDataFrame([(h, f"https://{h}/en/5") for h in blocked + allowed], "page_id string, url string")
-    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, (), url_model).collect()}
-    assert sum(verdicts[h] == "block" for h in blocked) >= 3
-    assert sum(verdicts[h] == "allow" for h in allowed) >= 3
+def test_url_model_on_unseen_addresses(spark, url_model):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdefghijklm", k=rng.randint(4, 9)))
+    forms = ("http://{0}.{1}.com/{2}", "http://{0}-zorg{1}.com/{2}", "http://{0}.com/{1}/zorg{2}?q")
+    urls = [(i, forms[i % 3].format(word(), word(), word())) for i in range(300)]
+    judged = url_filter.judge(spark.createDataFrame(urls, "page_id long, url string"), (), url_model).collect()
+    right = [(r.verdict == "block") == (r.page_id % 3 > 0) for r in judged]
+    assert len(right) == 300 and sum(right) >= 285
 
 
 def test_machine_learns_pairs():
