@@ -30,6 +30,7 @@ FACTORS = np.array(
 )
 KNOWN_WORDS = 1 << 18
 TEXTS_AT_ONCE = 256
+QUANTILES = 1000
 PLAIN_IDS = 1 << 20
 SYMBOLS = b"#*$%&|<>"
 
@@ -253,9 +254,10 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 def measure(
     docs: DataFrame, model: GramModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
-    """``(id_col, lang_col, *STATISTICS, log_perplexity)`` per row of ``docs``.
+    """``(id_col, lang_col, text_hash, *STATISTICS, log_perplexity)`` per row of ``docs``.
 
     ``log_perplexity`` is the log10 perplexity per word, null without words.
+    ``text_hash`` is equal for equal texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -273,41 +275,72 @@ def measure(
                 yield -sum(map(known.__getitem__, words)) / len(words) if words else None
 
         for batch in batches:
-            texts = [t or b"" for t in batch.column(2).to_pylist()]
+            texts = [t or b"" for t in batch.column(3).to_pylist()]
             statistics = [text_statistics(t) for t in texts]
             perplexities: list[float | None] = []
             for start in range(0, len(texts), TEXTS_AT_ONCE):
                 perplexities += log_perplexities(texts[start : start + TEXTS_AT_ONCE])
             columns = [pa.array(c, pa.int64()) for c in zip(*statistics)] if statistics else [pa.array([], pa.int64())] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *columns, pa.array(perplexities, pa.float64())],
-                [id_col, lang_col, *STATISTICS, "log_perplexity"],
+                [*batch.columns[:3], *columns, pa.array(perplexities, pa.float64())],
+                [id_col, lang_col, "text_hash", *STATISTICS, "log_perplexity"],
             )
 
-    narrow = docs.select(id_col, lang_col, F.col(text_col).cast("binary").alias("text"))
+    text = F.col(text_col).cast("binary")
+    narrow = docs.select(id_col, lang_col, F.xxhash64(text).alias("text_hash"), text.alias("text"))
     schema = narrow.drop("text").schema
     for name in STATISTICS:
         schema = schema.add(name, "long")
     return narrow.mapInArrow(run, schema.add("log_perplexity", "double"))
 
 
+def usual_range(ranks: np.ndarray, count: int, reach: float, least_width: float) -> tuple[float, float]:
+    """The range around the densest half of ``count`` values, given their evenly spaced quantiles.
+
+    The length of the shortest interval with half of the values gives the standard
+    deviation (Rousseeuw and Leroy, 1988), and values beyond ``reach`` of them are
+    left out until none remains.  So up to half of the values can lie anywhere.
+    """
+    inside = ranks
+    while True:
+        values = max(1.0, count * len(inside) / len(ranks))
+        size = min(len(inside), int(len(inside) * (values // 2 + 1) / values))
+        lengths = inside[size - 1 :] - inside[: len(inside) - size + 1]
+        first = int(lengths.argmin())
+        middle = (inside[first] + inside[first + size - 1]) / 2
+        deviation = 1.4826 * (1 + 5 / max(1.0, values - 1)) * lengths[first] / 2  # exact for normal values
+        width = max(reach * deviation, least_width)
+        rest = inside[np.abs(inside - middle) <= width]
+        if len(rest) == len(inside):
+            return float(middle - width), float(middle + width)
+        inside = rest
+
+
 def perplexity_bands(
-    measured: DataFrame, lang_col: str = "lang", reach: float = 4.5, least_width: float = 0.5
+    measured: DataFrame, lang_col: str = "lang", reach: float = 4.0, least_width: float = 0.25
 ) -> DataFrame:
     """``(lang_col, low, high)``: the range of usual log10 perplexities of each language.
 
-    Each side reaches ``reach`` times as far from the median as the outer tenth of
-    documents begins, and ``least_width`` at least.
+    It reaches ``reach`` standard deviations of the usual texts to each side, and
+    ``least_width`` at least.  Each distinct text counts once.
     """
-    at = F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 10_000)
-    ranks = measured.where(F.col("log_perplexity").isNotNull()).groupBy(lang_col).agg(at.alias("at"))
-    low, middle, high = (F.col("at")[i] for i in range(3))
-    return ranks.select(
-        lang_col,
-        (middle - F.greatest(reach * (middle - low), F.lit(least_width))).alias("low"),
-        (middle + F.greatest(reach * (high - middle), F.lit(least_width))).alias("high"),
+    texts = measured.where(F.col("log_perplexity").isNotNull()).groupBy(lang_col, "text_hash")
+    at = F.percentile_approx("log_perplexity", [i / QUANTILES for i in range(QUANTILES + 1)], 10_000)
+    ranks = (
+        texts.agg(F.min("log_perplexity").alias("log_perplexity"))
+        .groupBy(lang_col)
+        .agg(F.count(F.lit(1)).alias("n"), at.alias("at"))
     )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            ranges = [usual_range(np.array(at), n, reach, least_width) for n, at in rows]
+            ends = [pa.array([r[i] for r in ranges], pa.float64()) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *ends], [lang_col, "low", "high"])
+
+    return ranks.mapInArrow(run, ranks.select(lang_col).schema.add("low", "double").add("high", "double"))
+
 
 def within_bands(measured: DataFrame, bands: DataFrame, lang_col: str = "lang") -> DataFrame:
     """``measured`` with ``usual``: whether the perplexity lies in the language's band.

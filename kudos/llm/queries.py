@@ -153,12 +153,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
     A document fails outright with fewer than 50 words or more than half of them
     in repeated three-word windows; the others have to lie in the perplexity band
-    of their language.
+    of their language, which they alone define.
     """
     docs = read_table(spark, folder, "documents")
     measured = cut_lineage(perplexity.measure(docs, perplexity.train(docs)))
-    judged = perplexity.within_bands(measured, F.broadcast(perplexity.perplexity_bands(measured)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    bands = perplexity.perplexity_bands(measured.where(~failed))
+    judged = perplexity.within_bands(measured, F.broadcast(bands))
     return judged.select(
         "doc_id", *perplexity.STATISTICS, failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"), "log_perplexity"
     )

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kudos.llm import language_model, perplexity, personal_data
+from kudos.llm import language_model, perplexity, personal_data, queries
 from kudos.llm.personal_data import KINDS, Span
 
 ODD_TEXTS = [None, "", " \n", "one", "É é É", "x" * 100_000, "a b " * 20_000, "the end\nthe end\n\nthe end"]
@@ -99,6 +99,37 @@ def test_odd_words_are_less_likely(spark):
     assert perplexity.measure(empty, perplexity.train(empty)).count() == 0
 
 
+def test_junk_does_not_widen_the_range(spark, scratch):
+    """Made-up texts of which a third is junk, next to copies that fail the other rules."""
+    rng = random.Random(3)
+    syllables = ["ka", "lo", "mi", "ten", "sur", "pa", "de", "rin"]
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 3)))
+    junk_word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz#%&", k=rng.randint(3, 9)))
+    texts = [" ".join(word() for _ in range(rng.randint(60, 200))) for _ in range(400)]
+    texts += [" ".join(junk_word() for _ in range(rng.randint(60, 200))) for _ in range(200)]
+    texts += ["short #%& text"] * 300
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = {r.doc_id for r in queries.quality_rules(spark, scratch).where("kept").collect()}
+    assert len(kept & set(range(400))) >= 396 and not kept - set(range(400))
+
+
+@pytest.mark.parametrize("junk", [0, 500])
+def test_usual_range(junk):
+    values = np.sort(np.append(np.random.default_rng(0).normal(5, 0.1, 1000), np.random.default_rng(1).normal(9, 0.01, junk)))
+    low, high = perplexity.usual_range(values, len(values), 4.0, 0.0)
+    assert (low, high) == (pytest.approx(4.6, abs=0.1), pytest.approx(5.4, abs=0.1))
+    assert perplexity.usual_range(np.array([3.0]), 1, 4.0, 0.25) == (2.75, 3.25)
+
+
+def test_copies_do_not_move_the_range(spark):
+    rng = random.Random(0)
+    rows = [("xx", i, rng.gauss(5, 0.1)) for i in range(300)] + [("xx", -1, 9.0)] * 900
+    measured = spark.createDataFrame(rows, "lang string, text_hash long, log_perplexity double")
+    [band] = perplexity.perplexity_bands(measured).collect()
+    assert 4.4 < band.low < 4.7 and 5.3 < band.high < 5.6
+
+
 def _slow_repeats(words):
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
