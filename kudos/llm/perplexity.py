@@ -2,8 +2,9 @@
 
 The model is a character n-gram model with modified Kneser-Ney smoothing (Chen
 and Goodman, 1999).  Spark counts the n-grams of all documents and works out the
-probabilities; they are then stored in arrays sorted by hash, which have a fixed
-largest size.  Words are scored one by one, so a frequent word is scored once.
+probabilities.  Up to ``MOST_GRAMS`` n-grams are then held in arrays sorted by hash;
+a larger model stays a table, which is joined to the distinct words.  Words are
+scored one by one, so a frequent word is scored once.
 A document is rejected if its perplexity lies outside the band of its language.
 """
 
@@ -17,19 +18,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, MapType
 
+from kudos.llm.language_model import END as TEXT_END
+from kudos.llm.language_model import count_words
+from kudos.operators.common import join_per_key
 from kudos.session import cut_lineage
 
 ORDER = 5
 START, END = "\x02", "\x03"
-SLOT_BITS = 22
-# Odd numbers without a pattern: one per place in an n-gram, and a last one to mix the sum.
+MOST_GRAMS = 1 << 23
+# Odd numbers without a pattern, one per place in an n-gram.
 FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB],
     np.uint64,
 )
 KNOWN_WORDS = 1 << 18
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 1024
 QUANTILES = 1000
 PLAIN_IDS = 1 << 20
 SYMBOLS = b"#*$%&|<>"
@@ -55,20 +61,15 @@ def _partial_hashes(codes: np.ndarray, last: np.ndarray, order: int) -> list[np.
     return sums
 
 
-def _slots(sums: np.ndarray) -> np.ndarray:
-    mixed = (sums ^ (sums >> np.uint64(31))) * FACTORS[-1]
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-
-
-def gram_slots(grams: list[str]) -> np.ndarray:
-    """Slot of each n-gram in the hash arrays."""
-    slots = np.zeros(len(grams), np.int32)
+def gram_hashes(grams: list[str]) -> np.ndarray:
+    """64-bit hash of each n-gram."""
+    hashes = np.zeros(len(grams), np.uint64)
     lengths = np.fromiter(map(len, grams), np.int64, len(grams))
     for size in np.unique(lengths[lengths > 0]).tolist():
         chosen = np.flatnonzero(lengths == size)
         codes = np.frombuffer("".join(grams[i] for i in chosen.tolist()).encode("utf-32-le"), "<u4")
-        slots[chosen] = _slots(_partial_hashes(codes, np.arange(size - 1, len(codes), size), size)[-1])
-    return slots
+        hashes[chosen] = _partial_hashes(codes, np.arange(size - 1, len(codes), size), size)[-1]
+    return hashes.view(np.int64)
 
 
 def count_grams(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -150,9 +151,9 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 @dataclass
 class GramModel:
-    """The model in arrays sorted by hash; where two n-grams share a slot, the likelier one counts."""
+    """The model in arrays sorted by the hashes of the n-grams."""
 
-    slots: np.ndarray
+    hashes: np.ndarray
     log_p: np.ndarray
     log_backoff: np.ndarray
     log_unseen: float
@@ -160,9 +161,9 @@ class GramModel:
 
     def _find(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of n-grams in the arrays, and whether they are there."""
-        slots = _slots(sums)
-        at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
-        return at, self.slots[at] == slots
+        hashes = sums.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
 
     def score_words(self, words: list[str]) -> list[float]:
         """Log10 probability of each word, its end included."""
@@ -170,7 +171,7 @@ class GramModel:
             return []
         _, codes, last = _characters(words, self.order)
         total = np.full(len(last), self.log_unseen)
-        if len(self.slots):
+        if len(self.hashes):
             grams = _partial_hashes(codes, last, self.order)
             contexts = _partial_hashes(codes, last - 1, self.order - 1)
             left, lost = np.arange(len(last)), np.zeros(len(last))
@@ -187,31 +188,80 @@ class GramModel:
         return np.add.reduceat(total, np.concatenate([[0], ends[:-1] + 1])).tolist()
 
 
-def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> GramModel:
-    """Count the n-grams of all ``docs`` and store the smoothed model in hash arrays.
+@dataclass
+class StoredModel:
+    """A model too large for arrays: ``grams`` has ``(hash, log_p, log_backoff)``."""
 
-    There are ``2 ** SLOT_BITS`` slots at most, however large the corpus.
-    """
+    grams: DataFrame
+    log_unseen: float
+    order: int
+
+
+def _in_arrays(columns: list[pa.Array], log_unseen: float, order: int) -> GramModel:
+    """A model of the n-grams in ``hash, log_p, log_backoff`` columns."""
+    hashes, log_p, log_backoff = (c.to_numpy(zero_copy_only=False) for c in columns)
+    by_hash = np.argsort(hashes)
+    return GramModel(hashes[by_hash], log_p[by_hash], log_backoff[by_hash], log_unseen, order)
+
+
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> GramModel | StoredModel:
+    """Count the n-grams of all ``docs`` and smooth them; above ``MOST_GRAMS`` they stay a table."""
     table = cut_lineage(kneser_ney(count_grams(docs, text_col, order), order))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = pa.array(gram_slots(batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([slots, *batch.columns[1:]], ["slot", "log_p", "log_backoff"])
+            hashes = pa.array(gram_hashes(batch.column(0).to_pylist()))
+            yield pa.RecordBatch.from_arrays([hashes, *batch.columns[1:]], ["hash", "log_p", "log_backoff"])
 
-    rows = (
+    grams = (
         table.where(F.col("gram") != "")
-        .mapInArrow(place, "slot int, log_p double, log_backoff double")
-        .groupBy("slot")
-        .agg(F.max("log_p").cast("float").alias("log_p"), F.max("log_backoff").cast("float").alias("log_backoff"))
-        .toArrow()
-        .sort_by("slot")
+        .mapInArrow(place, "hash long, log_p double, log_backoff double")
+        .select("hash", F.col("log_p").cast("float"), F.col("log_backoff").cast("float"))
     )
     characters = table.where(F.length("gram") == 1).count()
     whole = table.where(F.col("gram") == "").first()
     unseen = float(-np.log10(characters + 1) + (whole.log_backoff if whole else 0.0))
-    slots, log_p, log_backoff = (rows.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in rows.column_names)
-    return GramModel(slots, log_p, log_backoff, unseen, order)
+    if table.count() > MOST_GRAMS:
+        return StoredModel(cut_lineage(grams), unseen, order)
+    return _in_arrays([c.combine_chunks() for c in grams.toArrow().columns], unseen, order)
+
+
+def needed_grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram that can count for a word, once: positions in ``words`` and hashes."""
+    _, codes, last = _characters(words, order)
+    sums = _partial_hashes(codes, last, order)[1:] + _partial_hashes(codes, last - 1, order - 1)[1:]
+    ends = codes[last] == ord(END)
+    owner = np.tile(np.cumsum(ends) - ends, len(sums))
+    hashes = np.concatenate(sums).view(np.int64)
+    by_word = np.lexsort((hashes, owner))
+    owner, hashes = owner[by_word], hashes[by_word]
+    first = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))
+    return owner[first], hashes[first]
+
+
+def score_by_join(words: DataFrame, model: StoredModel) -> DataFrame:
+    """``(word, word_log_p)`` of distinct binary words, each scored with the n-grams it needs."""
+    log_unseen, order = model.log_unseen, model.order
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
+                some = batch.column(0).slice(start, WORDS_AT_ONCE)
+                owner, hashes = needed_grams([w.decode() for w in some.to_pylist()], order)
+                yield pa.RecordBatch.from_arrays([some.take(pa.array(owner)), pa.array(hashes)], ["word", "hash"])
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            machine = _in_arrays(batch.column(1).flatten().flatten(), log_unseen, order)
+            found = machine.score_words([w.decode() for w in batch.column(0).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["word", "word_log_p"])
+
+    needed = cut_lineage(words.select("word").mapInArrow(needs, "word binary, hash long"))
+    facts = needed.groupBy("hash").agg(F.count(F.lit(1)).alias("uses")).join(model.grams, "hash")
+    grams = join_per_key(needed, facts, "hash", "uses").groupBy("word")
+    # The end of a word is an n-gram of every model, so no word is lost.
+    listed = grams.agg(F.collect_list(F.struct("hash", "log_p", "log_backoff")).alias("grams"))
+    return listed.mapInArrow(scores, "word binary, word_log_p double")
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -252,46 +302,68 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 
 def measure(
-    docs: DataFrame, model: GramModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, model: GramModel | StoredModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """``(id_col, lang_col, text_hash, *STATISTICS, log_perplexity)`` per row of ``docs``.
 
     ``log_perplexity`` is the log10 perplexity per word, null without words.
     ``text_hash`` is equal for equal texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = F.col(text_col).cast("binary")
+    stored = isinstance(model, StoredModel)
+    frequent: dict[bytes, float] = {}
+    if stored:
+        counts = cut_lineage(count_words(docs.select(text.alias("text"))).where(F.col("word") != TEXT_END))
+        least = (counts.agg(F.sum("n")).first()[0] or 0) / KNOWN_WORDS  # so few words can hold more than that
+        scores = cut_lineage(score_by_join(counts, model))
+        often = scores.join(F.broadcast(counts.where(F.col("n") > least).select("word")), "word", "left_semi").toArrow()
+        frequent = dict(zip(often.column("word").to_pylist(), often.column("word_log_p").to_pylist()))
+    shared = docs.sparkSession.sparkContext.broadcast((None if stored else model, frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = shared.value
-        known: dict[bytes, float] = {}
+        machine, known = shared.value[0], dict(shared.value[1])
 
-        def log_perplexities(texts: list[bytes]) -> Iterator[float | None]:
+        def log_ps(texts: list[bytes]) -> Iterator[tuple[float, list[tuple[bytes, int]]]]:
+            """Of each text, the log10 probability of the words known here, and its other words."""
             split = [text.lower().split() for text in texts]
+            if machine is None:
+                for words in split:
+                    yield sum(known.get(w, 0.0) for w in words), list(Counter(w for w in words if w not in known).items())
+                return
             if len(known) > KNOWN_WORDS:
                 known.clear()
             new = list(set().union(*split) - known.keys())
             known.update(zip(new, machine.score_words([w.decode() for w in new])))
             for words in split:
-                yield -sum(map(known.__getitem__, words)) / len(words) if words else None
+                yield sum(map(known.__getitem__, words)), []
 
         for batch in batches:
-            texts = [t or b"" for t in batch.column(3).to_pylist()]
+            texts = [t or b"" for t in batch.column(4).to_pylist()]
             statistics = [text_statistics(t) for t in texts]
-            perplexities: list[float | None] = []
+            scored: list[tuple[float, list[tuple[bytes, int]]]] = []
             for start in range(0, len(texts), TEXTS_AT_ONCE):
-                perplexities += log_perplexities(texts[start : start + TEXTS_AT_ONCE])
+                scored += log_ps(texts[start : start + TEXTS_AT_ONCE])
             columns = [pa.array(c, pa.int64()) for c in zip(*statistics)] if statistics else [pa.array([], pa.int64())] * 5
+            sums = pa.array([s for s, _ in scored], pa.float64())
+            rare = pa.array([r for _, r in scored], pa.map_(pa.binary(), pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *columns, pa.array(perplexities, pa.float64())],
-                [id_col, lang_col, "text_hash", *STATISTICS, "log_perplexity"],
+                [*batch.columns[:4], *columns, sums, rare], ["row", id_col, lang_col, "text_hash", *STATISTICS, "log_p", "rare"]
             )
 
-    text = F.col(text_col).cast("binary")
-    narrow = docs.select(id_col, lang_col, F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    narrow = docs.select(row, id_col, lang_col, F.xxhash64(text).alias("text_hash"), text.alias("text"))
     schema = narrow.drop("text").schema
     for name in STATISTICS:
         schema = schema.add(name, "long")
-    return narrow.mapInArrow(run, schema.add("log_perplexity", "double"))
+    measured = narrow.mapInArrow(run, schema.add("log_p", "double").add("rare", MapType(BinaryType(), LongType())))
+    log_p = F.col("log_p")
+    if stored:
+        measured = cut_lineage(measured)
+        rest = measured.select("row", F.explode("rare").alias("word", "times")).join(scores, "word").groupBy("row")
+        measured = measured.join(rest.agg(F.sum(F.col("times") * F.col("word_log_p")).alias("rest_log_p")), "row", "left")
+        log_p = log_p + F.coalesce("rest_log_p", F.lit(0.0))
+    per_word = F.when(F.col("n_words") > 0, -log_p / F.col("n_words")).alias("log_perplexity")
+    return measured.select(id_col, lang_col, "text_hash", *STATISTICS, per_word)
 
 
 def usual_range(ranks: np.ndarray, count: int, reach: float, least_width: float) -> tuple[float, float]:

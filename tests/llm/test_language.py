@@ -85,6 +85,29 @@ def test_gram_probabilities_sum_to_one(spark):
     assert model.score_words(["cat", "cats"])[1] == pytest.approx(word, rel=1e-3)
 
 
+def test_unseen_grams_are_told_apart(spark):
+    """Words of four characters that no text holds are equally likely, whatever the model holds."""
+    model = perplexity.train(spark.createDataFrame([(t,) for t in _made_up_texts(60)], "text string"))
+    rng = random.Random(5)
+    words = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(4)) for _ in range(50_000)]
+    assert np.ptp(model.score_words(words)) < 1e-6
+
+
+def test_large_model_gives_the_same_perplexities(spark, monkeypatch):
+    texts = _made_up_texts(100) + ["zebras eat éé", *ODD_TEXTS]
+    docs = spark.createDataFrame([(i // 2, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    results = []
+    for most, known in ((perplexity.MOST_GRAMS, perplexity.KNOWN_WORDS), (10, 8)):
+        monkeypatch.setattr(perplexity, "MOST_GRAMS", most)
+        monkeypatch.setattr(perplexity, "KNOWN_WORDS", known)
+        model = perplexity.train(docs.limit(100))
+        assert isinstance(model, perplexity.StoredModel) == (most == 10)
+        rows = perplexity.measure(docs, model).collect()
+        results.append(sorted((r.doc_id, r.text_hash, r.n_words, r.log_perplexity or 0.0) for r in rows))
+    assert len(results[0]) == len(texts)
+    np.testing.assert_allclose(np.array(results[0])[:, [0, 2, 3]], np.array(results[1])[:, [0, 2, 3]], rtol=1e-6)
+
+
 def test_odd_words_are_less_likely(spark):
     texts = _made_up_texts(300)
     junk = ["q%%z zq&& xx## " * 10, *ODD_TEXTS]
