@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kudos.llm import language_model, mixing, packing, perplexity, token_counts, toxicity, url_filter
+from kudos.llm import byte_pairs, importance, language_model, mixing, packing, perplexity, token_counts, toxicity, url_filter
 from kudos.llm.exact_dedup import exact_duplicates
 from kudos.llm.personal_data import KINDS, find_personal_data
 from kudos.llm.simhash import near_duplicate_groups
@@ -181,6 +181,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn to resemble the benchmark texts."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    drawn = importance.resample(docs, target, share=0.25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    pairs = byte_pairs.vocabulary(spark)
+    encoded = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), pairs)
+    return byte_pairs.decode(encoded, pairs).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Stage: documents with a toxicity below one half."""
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
