@@ -8,7 +8,6 @@ from kudos.functions.columns import (
     local_date,
     local_weekday,
     normalize_board,
-    round_half_up,
 )
 from kudos.functions.fields import (
     split_fields,
@@ -30,7 +29,6 @@ __all__ = [
     "local_date",
     "local_weekday",
     "normalize_board",
-    "round_half_up",
     "split_fields",
     "quote_count",
     "field",

@@ -60,39 +60,33 @@ def local_wall_clock(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Colum
     return F.timestamp_add("SECOND", local_seconds(epoch_seconds, zone), F.expr(_EPOCH_NTZ))
 
 
-def local_hour(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
-    """Hour of day 0-23 on the ``zone`` wall clock (null for a null time).
+def _near(epoch_seconds: Column | str) -> Column:
+    """The instant itself if it has a timestamp, else one with the same weekday and clock rules.
 
-    Instants too far away for a timestamp are moved by whole calendar cycles to
-    a time with the same clock rules: the last known ones, or those before any.
+    Instants too far away are moved by whole calendar cycles, to where the last
+    known rules hold or those before any.
     """
     t = _col(epoch_seconds)
-    near = F.pmod(t, F.lit(_CYCLE_SECONDS)) + F.when(t > 0, _CYCLE_SECONDS).otherwise(-2 * _CYCLE_SECONDS)
-    t = F.when(_has_timestamp(t), t).otherwise(near)
-    return (F.pmod(local_seconds(t, zone), F.lit(86400)) / 3600).cast("int")
+    moved = F.pmod(t, F.lit(_CYCLE_SECONDS)) + F.when(t > 0, _CYCLE_SECONDS).otherwise(-2 * _CYCLE_SECONDS)
+    return F.when(_has_timestamp(t), t).otherwise(moved)
+
+
+def local_hour(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
+    """Hour of day 0-23 on the ``zone`` wall clock (null for a null time)."""
+    return (F.pmod(local_seconds(_near(epoch_seconds), zone), F.lit(86400)) / 3600).cast("int")
 
 
 def local_date(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
-    """Calendar date on the ``zone`` wall clock."""
+    """Calendar date on the ``zone`` wall clock; null beyond about 285,000 years from 1970."""
     days = F.floor(local_seconds(epoch_seconds, zone) / F.lit(86400)).cast("int")
     return F.date_from_unix_date(days)
 
 
 def local_weekday(epoch_seconds: Column | str, zone: str = NEW_YORK) -> Column:
     """ISO weekday on the ``zone`` wall clock: 1 = Monday ... 7 = Sunday."""
-    return F.weekday(local_date(epoch_seconds, zone)) + F.lit(1)
+    return F.weekday(local_date(_near(epoch_seconds), zone)) + F.lit(1)
 
 
 def normalize_board(board: Column | str = "board") -> Column:
     """Board name with surrounding white space removed, lower-cased."""
     return F.lower(F.regexp_replace(_col(board), r"^\s+|\s+$", ""))
-
-
-def round_half_up(x: Column | str, scale: int = 2) -> Column:
-    """Round half up (4.125 -> 4.13, 1.005 -> 1.01) to ``scale`` decimals.
-
-    Spark rounds a double through its shortest decimal representation, so a
-    quotient such as 201/200 is rounded as 1.005 and not as the binary value
-    just below it.
-    """
-    return F.round(_col(x), scale)

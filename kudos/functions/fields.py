@@ -56,9 +56,9 @@ def to_long(text: Column) -> Column:
     return F.trim(text).try_cast("bigint")
 
 
-def to_decimal(text: Column) -> Column:
+def to_decimal(text: Column | str) -> Column:
     """Numeric value (double) of a field checked with :func:`is_decimal_text`."""
-    return F.trim(text).try_cast("double")
+    return F.trim(_col(text)).try_cast("double")
 
 
 def unquote_text(text: Column) -> Column:

@@ -1,16 +1,16 @@
 """Rating aggregates over typed rating rows (``movie_ratings`` schema).
 
-Rows with a null rating take no part.  Means are exact quotients of a
+Rows with a null rating take no part.  Means per movie are exact quotients of a
 sum and a count computed by one partial + final hash aggregate, so the result
 never depends on how rows are partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kudos.functions.columns import round_half_up
+from kudos.functions.exact import exact_sums, exact_total, rounded_mean
 from kudos.operators.common import join_small
 
 # Largest catalogue that is broadcast to rating rows without a shuffle.
@@ -21,21 +21,35 @@ def counted(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
+def rating_means(rows: DataFrame, rating: Column | None = None, written: Column | None = None) -> DataFrame:
+    """Per ``movie_id``: ``rating_count``, exact ``rating_sum`` and ``avg_rating``.
+
+    ``avg_rating`` is the exact quotient rounded half up to two decimals.  ``written``
+    is the text of the ratings, if they come from text.  ``rows`` may be a stream.
+    """
+    units, rough = exact_sums(F.col("rating") if rating is None else rating, written)
+    sums = rows.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rating_count"), units.alias("units"), rough.alias("rough")
+    )
+    parts = F.col("units"), F.col("rough")
+    return sums.select(
+        "movie_id",
+        "rating_count",
+        exact_total(*parts).alias("rating_sum"),
+        rounded_mean(*parts, F.col("rating_count")).alias("avg_rating"),
+    )
+
+
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per movie: rating count, rating sum and their unrounded quotient."""
-    return (
-        counted(ratings)
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
-        .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count"))
+    return rating_means(counted(ratings)).select(
+        "movie_id", "rating_count", "rating_sum", (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating")
     )
 
 
 def movie_average(ratings: DataFrame) -> DataFrame:
     """True mean rating per movie, rounded half up to two decimals."""
-    return movie_rating_stats(ratings).select(
-        "movie_id", round_half_up("mean_rating", 2).alias("avg_rating")
-    )
+    return rating_means(counted(ratings)).select("movie_id", "avg_rating")
 
 
 def top_movies(ratings: DataFrame, k: int = 3) -> DataFrame:
@@ -52,18 +66,10 @@ def top_movies_titled(
 ) -> DataFrame:
     """The ``k`` best catalogue movies with title, release year and rating count."""
     catalog = movies.select("movie_id", "title", "release_year")
-    stats = (
-        join_small(
-            counted(ratings), catalog.select("movie_id"), "movie_id", "left_semi",
-            max_rows=CATALOG_BROADCAST_ROWS,
-        )
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
-        .where(F.col("rating_count") >= min_count)
-        .withColumn(
-            "avg_rating", round_half_up(F.col("rating_sum") / F.col("rating_count"), 2)
-        )
+    known = join_small(
+        counted(ratings), catalog.select("movie_id"), "movie_id", "left_semi", max_rows=CATALOG_BROADCAST_ROWS
     )
+    stats = rating_means(known).where(F.col("rating_count") >= min_count)
     order = [F.desc("avg_rating"), F.asc("movie_id")]
     best = stats.orderBy(*order).limit(k)
     return (
@@ -120,15 +126,8 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 def movie_average_latest(ratings: DataFrame) -> DataFrame:
     """Mean per movie counting only each customer's current rating of it."""
-    return (
-        latest_ratings(ratings)
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("rating").alias("rating_sum"))
-        .select(
-            "movie_id",
-            "customers",
-            round_half_up(F.col("rating_sum") / F.col("customers"), 2).alias("avg_rating"),
-        )
+    return rating_means(latest_ratings(ratings)).select(
+        "movie_id", F.col("rating_count").alias("customers"), "avg_rating"
     )
 
 

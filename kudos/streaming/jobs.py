@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kudos.functions.columns import NEW_YORK, local_hour, round_half_up
+from kudos.functions.columns import NEW_YORK, local_hour
 from kudos.operators.engagement import rank_rows, scored
-from kudos.operators.ratings import latest_ratings
+from kudos.operators.ratings import counted, latest_ratings, rating_means
 from kudos.sources import ingest as ing
 from kudos.sources.lines import number_lines, with_file_columns
 from kudos.streaming.sinks import (
@@ -117,14 +117,7 @@ def start_movie_average(
     ratings: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Per-movie rating count, sum and rounded mean, updated after each batch."""
-    stats = (
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
-        .withColumn(
-            "avg_rating", round_half_up(F.col("rating_sum") / F.col("rating_count"), 2)
-        )
-    )
+    stats = rating_means(counted(ratings))
     return _start(stats, batch_writer(output), checkpoint, "update", available_now, "movie_average")
 
 

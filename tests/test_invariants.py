@@ -90,7 +90,7 @@ def test_far_instants_follow_the_calendar_cycle(spark):
     from datetime import datetime
     from zoneinfo import ZoneInfo
 
-    from kudos.functions.columns import local_hour
+    from kudos.functions.columns import local_hour, local_weekday
 
     late, early, near = 9_000_000_000_001, -(2**62), 1710054000
     same_date = late % (146_097 * 86_400) + 146_097 * 86_400
@@ -98,6 +98,9 @@ def test_far_instants_follow_the_calendar_cycle(spark):
     early_hour = (early - 17_762) % 86_400 // 3600  # local mean time, 4:56:02 behind
     df = spark.createDataFrame([(late,), (early,), (near,)], "t long")
     assert [r.h for r in df.select(local_hour("t").alias("h")).collect()] == [late_hour, early_hour, 3]
+    late_day = datetime.fromtimestamp(same_date, ZoneInfo("America/New_York")).isoweekday()
+    early_day = ((early - 17_762) // 86_400 + 3) % 7 + 1  # 1970-01-01 was a Thursday
+    assert [r.d for r in df.select(local_weekday("t").alias("d")).collect()] == [late_day, early_day, 7]
 
 
 def test_median_even_odd_and_repeats(spark):
