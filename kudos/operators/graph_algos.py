@@ -9,11 +9,14 @@ the driver - never the graph itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kudos.operators.common import join_small
 from kudos.operators.pairs import DEFAULT_BLOCK_SIZE, group_pairs
-from kudos.session import Rounds, cut_lineage
+from kudos.session import Rounds, checkpoint_dir, cut_lineage
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -113,6 +116,39 @@ def jaccard(edges: DataFrame, set_sizes: DataFrame) -> DataFrame:
     )
 
 
+# --- distances -------------------------------------------------------------
+
+
+def distances(edges: DataFrame, start: int | None = None) -> DataFrame:
+    """``(customer_id, steps)``: fewest edges from ``start`` to every node that a path reaches.
+
+    By default ``start`` is the node with the most edges, ties to the smallest id.
+    Each round goes one step further from the nodes reached last and writes those
+    that are new, so a round costs a pass over the edges and never repeats the others.
+    """
+    spark = edges.sparkSession
+    neighbors = cut_lineage(both_directions(edges).select("node", "neighbor"))
+    if start is None:
+        busiest = neighbors.groupBy("node").count().orderBy(F.desc("count"), "node").first()
+        start = busiest.node if busiest else None
+    home = f"{checkpoint_dir(spark).rstrip('/')}/kudos-rounds/{uuid.uuid4().hex}"
+    kind = neighbors.schema["node"].dataType.simpleString()
+
+    def reached(steps: str = "*") -> DataFrame:
+        written = spark.read.schema(f"node {kind}, steps int").option("basePath", home)
+        return written.parquet(f"{home}/steps={steps}")
+
+    first = neighbors.where(F.col("node") == F.lit(start)).select("node").limit(1)
+    first.write.parquet(f"{home}/steps=0")
+    steps = 0
+    while not reached(str(steps)).isEmpty():
+        last = reached(str(steps)).select("node")
+        near = join_small(neighbors, last, "node", "left_semi").select(F.col("neighbor").alias("node")).distinct()
+        near.join(reached().select("node"), "node", "left_anti").write.parquet(f"{home}/steps={steps + 1}")
+        steps += 1
+    return reached().select(F.col("node").alias("customer_id"), "steps")
+
+
 # --- connected components --------------------------------------------------
 
 

@@ -12,10 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kudos.operators import audience
+from kudos.operators import audience, effects, forecast, reposts, sketches, waves
 from kudos.operators import engagement as eng
-from kudos.operators import reposts
-from kudos.operators import sketches
 from kudos.session import checkpoint_dir
 from kudos.sources.tables import read_table
 
@@ -170,6 +168,21 @@ def post_impact_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return audience.post_impact_prediction(_posts(spark, folder), model_path)
 
 
+def photo_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each photo's waves of posts, which end after a week without one."""
+    return waves.photo_waves(_posts(spark, folder))
+
+
+def posting_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each New York hour and each board add to the impact of the same images."""
+    return effects.posting_effects(_posts(spark, folder))
+
+
+def photo_post_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected posts of each photo in 2024, learned from earlier years."""
+    return forecast.photo_post_forecast(_posts(spark, folder))
+
+
 # --- SQL statements of the exact results -------------------------------------
 
 _IMPACT = "(upvotes + downvotes + comments)"
@@ -338,3 +351,22 @@ WITH reached AS (SELECT photo_id, {_BOARD} AS board, min(unix_time) AS at
 SELECT a.board AS from_board, b.board AS to_board, count(*) AS images
 FROM reached a JOIN reached b ON a.photo_id = b.photo_id AND a.at < b.at GROUP BY ALL
 """
+
+PHOTO_WAVES_SQL = f"""
+SELECT photo_id, wave, min(unix_time) AS first_time, max(unix_time) AS last_time,
+       count(*) AS posts, CAST(sum(impact) AS BIGINT) AS impact
+FROM (SELECT photo_id, unix_time, impact,
+             CAST(sum(opens) OVER (PARTITION BY photo_id ORDER BY unix_time) AS BIGINT) AS wave
+      FROM (SELECT photo_id, unix_time, {_IMPACT} AS impact,
+                   CASE WHEN unix_time - lag(unix_time) OVER (PARTITION BY photo_id ORDER BY unix_time) <= 604800
+                        THEN 0 ELSE 1 END AS opens
+            FROM photo_posts WHERE {_COUNTED} AND unix_time IS NOT NULL))
+GROUP BY photo_id, wave
+"""
+
+STREAM_REPOST_ALERTS_SQL = """
+SELECT * FROM (SELECT photo_id, unix_time,
+                      lag(unix_time) OVER (PARTITION BY photo_id ORDER BY unix_time) AS previous_time
+               FROM (SELECT DISTINCT photo_id, unix_time FROM photo_posts WHERE unix_time IS NOT NULL))
+WHERE unix_time - previous_time <= 3600
+"""

@@ -70,6 +70,11 @@ def co_rating_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph_algos.connected_components(_edges(spark, folder))
 
 
+def co_rating_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps from the customer with the most links to every customer that can be reached."""
+    return graph_algos.distances(_edges(spark, folder))
+
+
 def co_rating_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of customers."""
     return graph_algos.pagerank(_edges(spark, folder))

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kudos.operators import quality, ratings as rt, recommend, sketches, taste
+from kudos.operators import intervals, quality, ratings as rt, recommend, sketches, taste
 from kudos.session import checkpoint_dir
 from kudos.sources.tables import read_table
 
@@ -107,6 +107,11 @@ def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.rating_prediction(_ratings(spark, folder), model_path=model_path)
 
 
+def movie_average_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per movie with a 95% bootstrap interval."""
+    return intervals.movie_average_interval(_ratings(spark, folder))
+
+
 def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unrated catalogue movies per customer."""
     return recommend.movie_recommendations(_ratings(spark, folder), _movies(spark, folder))

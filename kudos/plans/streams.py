@@ -104,6 +104,20 @@ def stream_top_photos(spark: SparkSession, folder: str) -> DataFrame:
     return sj.read_top_photos(spark, f"{ws}/out")
 
 
+def stream_repost_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for images posted again within an hour."""
+    ws = _workspace(spark, "repost_alerts")
+    _run(
+        sj.start_repost_alerts(
+            _source(spark, folder, "photo_posts"),
+            f"{ws}/out",
+            f"{ws}/ckpt",
+            available_now=True,
+        )
+    )
+    return sj.read_repost_alerts(spark, f"{ws}/out")
+
+
 def stream_dedup_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct rating event passed on once."""
     ws = _workspace(spark, "dedup_ratings")

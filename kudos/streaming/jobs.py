@@ -169,6 +169,46 @@ def read_top_photos(spark: SparkSession, output: str) -> DataFrame:
     return read_last_batch(spark, output)
 
 
+# --- alerts --------------------------------------------------------------------
+
+
+def start_repost_alerts(
+    posts: DataFrame, output: str, checkpoint: str, window: int = 3600, available_now: bool = False
+) -> StreamingQuery:
+    """Alert for each time at which a photo is posted again within ``window`` seconds.
+
+    Time is cut into stretches of ``window`` seconds.  A post can only follow one in
+    its own stretch or in the one before, so each post is sent to its stretch and to
+    the next, and the state of a stretch is its distinct times: at most two windows
+    of seconds, however often the photo is posted.  Stretches are kept for good,
+    because posts count however late they arrive.
+    """
+    time = F.col("unix_time")
+    # Rounded down, also before 1970.
+    own = F.call_function("div", time, F.lit(window)) - F.when((time < 0) & (time % window != 0), 1).otherwise(0)
+    times = (
+        posts.where(time.isNotNull())
+        .select("photo_id", "unix_time", F.explode(F.array(own, own + 1)).alias("stretch"), own.alias("own"))
+        .groupBy("photo_id", "stretch")
+        .agg(F.sort_array(F.collect_set(F.struct("unix_time", "own"))).alias("times"))
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        earlier = "get(times, i - 1).unix_time AS previous_time"
+        follows = F.expr(f"transform(times, (t, i) -> struct(t.unix_time AS unix_time, t.own AS own, {earlier}))")
+        pairs = changed.select("photo_id", "stretch", F.explode(follows).alias("t")).select("photo_id", "stretch", "t.*")
+        soon = F.try_subtract("unix_time", "previous_time") <= window
+        alerts = pairs.where((F.col("own") == F.col("stretch")) & soon)
+        write_batch(alerts.select("photo_id", "unix_time", "previous_time"), output, batch_id)
+
+    return _start(times, publish, checkpoint, "update", available_now, "repost_alerts")
+
+
+def read_repost_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """One row per alert; ``previous_time`` is the latest earlier post known so far."""
+    return read_latest(spark, output, ["photo_id", "unix_time"])
+
+
 # --- appends -------------------------------------------------------------------
 
 RATING_COLUMNS = ("movie_id", "customer_id", "rating", "rated_on")

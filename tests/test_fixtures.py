@@ -211,6 +211,19 @@ def test_command_line_writes_report_and_quarantine(spark, scratch):
     assert [(r.line_no, r.reason) for r in q] == [(7, "too_few_fields")]
 
 
+def test_command_line_stores_result_tables(spark, scratch):
+    from kudos.__main__ import main
+    from kudos.plans.outputs import KEPT_TABLES
+    from tests.compare import assert_same_rows
+    from tests.conftest import scale_folder
+
+    folder = scale_folder("odd")
+    for name, (query, _) in KEPT_TABLES.items():
+        main([name, folder, "--output", os.path.join(scratch, name)])
+        stored = spark.read.parquet(os.path.join(scratch, name))
+        assert_same_rows(stored.toPandas(), query(spark, folder).toPandas())
+
+
 def test_write_table_keeps_rows(spark, scratch):
     from kudos.plans.outputs import write_table
 
