@@ -2,16 +2,19 @@
 
 Documents are tokenized and cut into pieces that fit a sequence.  Pieces are
 dealt out evenly to groups of bounded size, and each group is packed by bin
-completion: the largest piece left opens a sequence, the fillings of its free
-room are enumerated from the least waste up, and a branch is given up as soon
-as its waste rules out fewer sequences than the best packing known, which at
-the start is the best-fit one.
+completion: the largest piece left opens a sequence, the undominated fillings of
+its free room are enumerated, and a branch is given up as soon as its waste rules
+out fewer sequences than the best packing known, which at the start is the
+best-fit one.
 """
 
 from __future__ import annotations
 
+import bisect
+import functools
+import itertools
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kudos.llm.tokens import encoder, vocabulary
+from kudos.llm.tokens import encoder, ids_with_marker, vocabulary
 from kudos.session import cut_lineage
 
 GROUP_PIECES = 8192
@@ -39,6 +42,7 @@ def token_pieces(
     """``(id_col, piece, start, ids)``: every document's tokens, cut to fit a sequence.
 
     A document is its token ids and then ``end_id``; a null text counts as empty.
+    The vocabulary's end-of-text marker is one token where a text holds it.
     A document of more than ``capacity`` tokens is cut into pieces of exactly
     that many, except for the first, which takes the remainder.  ``ids`` holds
     little-endian unsigned 32-bit numbers and ``start`` is the number of the
@@ -49,7 +53,7 @@ def token_pieces(
     width = 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).ids
+        encode = functools.partial(ids_with_marker, encoder(ranks.value))
         for batch in batches:
             rows, number, start, pieces = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
@@ -107,12 +111,12 @@ class _Shelf:
             self.give_back(length)
         return tuple(taken)
 
-    def fillings(self, room: int) -> list[tuple[int, ...]]:
-        """Undominated fillings of ``room``, least waste first, then fewest pieces.
+    def likely_fillings(self, room: int, waste: int) -> Iterator[tuple[int, ...]]:
+        """Promising fillings of ``room`` that waste at most ``waste``, least waste first.
 
-        Each starts with a different largest length and leaves no room for
-        another piece.  A filling is dominated if one with fewer pieces wastes no
-        more, because small pieces are easier to place later.
+        Each starts with a different largest length and leaves no room for another
+        piece.  One is left out if another with fewer pieces wastes no more, because
+        small pieces are easier to place later.
         """
         found, first = [], self.largest(room)
         for _ in range(FILLINGS_TRIED):
@@ -125,12 +129,36 @@ class _Shelf:
             if not found[-1][0]:
                 break
             first = self.largest(first - 1)
-        kept, fewest = [], float("inf")
-        for waste, pieces, filling in sorted(found):
-            if pieces < fewest:
-                kept.append(filling)
+        fewest = float("inf")
+        for wasted, pieces, filling in sorted(found) or [(room, 0, ())]:
+            if wasted <= waste and pieces < fewest:
+                yield filling
                 fewest = pieces
-        return kept or [()]
+
+    def all_fillings(self, room: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+        """Every undominated filling of ``room`` that wastes at most ``waste``; None for a try that gave none.
+
+        A filling is dominated if its waste has room for another piece, or for
+        changing one of its pieces for a larger one.  Then that filling is as good.
+        """
+        lengths = sorted((n for n, count in self.counts.items() if count and n <= room), reverse=True)
+        counts = [self.counts[n] for n in lengths]
+        smaller = list(itertools.accumulate((n * c for n, c in zip(lengths[::-1], counts[::-1])), initial=0))[::-1]
+        tries: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
+        while tries:
+            i, left, filling = tries.pop()
+            while i < len(lengths) and lengths[i] > left:
+                i += 1
+            if left - smaller[i] > waste:
+                yield None
+            elif i < len(lengths):
+                for copies in range(min(counts[i], left // lengths[i]) + 1):
+                    tries.append((i + 1, left - copies * lengths[i], filling + (lengths[i],) * copies))
+            else:
+                free = sorted(n for n, c in zip(lengths, counts) if c > filling.count(n))
+                larger = ((n, bisect.bisect_right(free, n)) for n in {0, *filling})
+                dominated = any(at < len(free) and free[at] <= n + left for n, at in larger)
+                yield None if dominated else filling
 
 
 def fewest_possible(lengths: Counter, capacity: int) -> int:
@@ -174,7 +202,7 @@ class _Branch:
     """A sequence on the search path: its largest piece, the fillings left to try and the current one."""
 
     opener: int
-    options: Iterator[tuple[int, ...]]
+    options: Iterator[tuple[int, ...] | None]
     filling: tuple[int, ...] = ()
     waste: int = 0
 
@@ -182,15 +210,32 @@ class _Branch:
 def complete_bins(lengths: Counter, capacity: int) -> list[list[int]]:
     """Pack all ``lengths`` (1 to ``capacity``) into few bins by bin completion.
 
-    Returns a packing with the fewest bins possible if the search meets one
-    within ``BRANCHES_TRIED`` steps, else the best one found.
+    The best-fit packing is improved by a search of the likely fillings, and then by
+    one of all undominated fillings.  Each takes at most ``BRANCHES_TRIED`` steps more
+    than there are bins; if the second ends before that, no packing has fewer bins.
     """
     best = best_fit(lengths, capacity)
-    target, total = fewest_possible(lengths, capacity), sum(lengths.elements())
+    target = fewest_possible(lengths, capacity)
+    for fillings in (_Shelf.likely_fillings, _Shelf.all_fillings):
+        if len(best) > target:
+            best = _improved(best, target, lengths, capacity, fillings)
+    return best
+
+
+def _improved(
+    best: list[list[int]],
+    target: int,
+    lengths: Counter,
+    capacity: int,
+    fillings: Callable[[_Shelf, int, int], Iterator[tuple[int, ...] | None]],
+) -> list[list[int]]:
+    """The best packing that a branch-and-bound search over ``fillings`` finds, or ``best``."""
+    total = sum(lengths.elements())
     shelf, path, waste, deeper = _Shelf(lengths), [], 0, True
     for _ in range(BRANCHES_TRIED + len(best)):
         if len(best) <= target:
             break
+        spare = (len(best) - 1) * capacity - total - waste
         if deeper:
             opener = shelf.largest(capacity)
             if not opener:
@@ -198,25 +243,30 @@ def complete_bins(lengths: Counter, capacity: int) -> list[list[int]]:
                 deeper = False
                 continue
             shelf.take(opener)
-            path.append(_Branch(opener, iter(shelf.fillings(capacity - opener))))
+            path.append(_Branch(opener, fillings(shelf, capacity - opener, spare)))
         elif not path:
             break
         branch = path[-1]
         for length in branch.filling:
             shelf.give_back(length)
         waste -= branch.waste
-        branch.filling = next(branch.options, None)
-        if branch.filling is not None:
-            branch.waste = capacity - branch.opener - sum(branch.filling)
-        # Options come least waste first, so the first one beyond the bound ends them.
-        deeper = branch.filling is not None and waste + branch.waste <= (len(best) - 1) * capacity - total
-        if deeper:
-            waste += branch.waste
-            for length in branch.filling:
-                shelf.take(length)
-        else:
+        branch.filling, branch.waste, deeper = (), 0, False
+        try:
+            filling = next(branch.options)
+        except StopIteration:
             shelf.give_back(branch.opener)
             path.pop()
+            continue
+        if filling is None:
+            continue
+        wasted = capacity - branch.opener - sum(filling)
+        # The bound may have become tighter since the options were listed.
+        deeper = waste + wasted <= (len(best) - 1) * capacity - total
+        if deeper:
+            branch.filling, branch.waste = filling, wasted
+            waste += wasted
+            for length in filling:
+                shelf.take(length)
     return best
 
 

@@ -22,6 +22,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Runs of white space that the word-by-word path below would split differently.
 _LONG_SPACE = re.compile(r"\s\s\s|\s\s\Z")
 
+# The vocabulary's one special token.
+MARKER = "<|endoftext|>"
+MARKER_ID = np.array([50256], "<u4").tobytes()
+
 KNOWN_WORDS = 1 << 18
 LONGEST_KNOWN = 64
 
@@ -67,6 +71,11 @@ class _Words(dict):
         return ids
 
 
+def ids_with_marker(encoder: Encoder, text: str) -> bytes:
+    """Ids of ``text``, in which each end-of-text marker is a token of its own."""
+    return MARKER_ID.join(map(encoder.ids, text.split(MARKER)))
+
+
 @functools.lru_cache(maxsize=1)
 def encoder(rank_lines: bytes) -> Encoder:
     """The encoder of a vocabulary, built once per Python worker."""

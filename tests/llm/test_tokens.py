@@ -35,6 +35,12 @@ def expected():
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def expected_with_marker():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, f"{VOCABULARY}.json"))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("text", ODD_TEXTS)
 def test_ids_match_the_tokenizer(encode, expected, text):
     assert np.frombuffer(encode(text), "<u4").tolist() == expected(text)
@@ -46,8 +52,10 @@ def test_ids_match_for_any_spacing(encode, expected, text):
     assert np.frombuffer(encode(text), "<u4").tolist() == expected(text)
 
 
-def test_pieces_and_sequences_round_trip(spark, expected):
-    texts = [None, *ODD_TEXTS, *("word " * n for n in (6, 7, 8, 15, 16, 17, 200))]
+def test_pieces_and_sequences_round_trip(spark, expected_with_marker):
+    expected = expected_with_marker
+    markers = ["<|endoftext|>", " <|endoftext|> <|endoftext|><|endoftext|>\n\n x", "<|endoftext|", "a  <|endoftext|>  b"]
+    texts = [None, *ODD_TEXTS, *markers, *("word " * n for n in (6, 7, 8, 15, 16, 17, 200))]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     pieces = packing.token_pieces(docs, capacity=8, end_id=0)
     packed = packing.pack_pieces(pieces.selectExpr("*", "octet_length(ids) / 4 as n").selectExpr(
@@ -99,9 +107,11 @@ def test_bin_completion_beats_best_fit():
         fewest = _fewest_bins(lengths, capacity)
         assert packing.fewest_possible(Counter(lengths), capacity) <= fewest if lengths else not bins
         better += len(packing.best_fit(Counter(lengths), capacity)) - len(bins)
-        assert len(bins) <= fewest + 1
+        assert len(bins) == fewest
     lengths = Counter({44: 1, 24: 2, 22: 1, 21: 1, 17: 2, 8: 1, 6: 2, 7: 2})
     assert len(packing.complete_bins(lengths, 61)) <= len(packing.best_fit(lengths, 61))
+    # 60 + 25 + 15, 58 + 30 + 12 and 57 + 33 + 10: no bin of the answer takes the largest piece that fits first.
+    assert len(packing.complete_bins(Counter([60, 58, 57, 33, 30, 25, 15, 12, 10]), 100)) == 3
 
 
 def test_budgets_go_to_siblings_first():
