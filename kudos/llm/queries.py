@@ -12,6 +12,7 @@ from kudos.llm.exact_dedup import exact_duplicates
 from kudos.llm.personal_data import KINDS, find_personal_data
 from kudos.llm.simhash import near_duplicate_groups
 from kudos.llm.tokens import VOCABULARY, with_token_counts
+from kudos.operators.common import join_small
 from kudos.session import checkpoint_dir, cut_lineage
 from kudos.sources.tables import read_table
 
@@ -85,19 +86,29 @@ def place_documents(docs: DataFrame) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens per source, language and tokenizer once exact copies are gone.
+    """Documents and tokens per source, language and tokenizer, in all and without exact copies.
 
-    All documents are committed as one batch of inserts; the copies that exact
-    deduplication drops follow as a batch of deletes.
+    Documents are committed on arrival with a token for every four bytes.  The exact
+    counts follow as a batch of revisions, and the copies that exact deduplication
+    drops as a batch of deletes, which only the ``distinct_`` columns take into account.
     """
     docs = read_table(spark, folder, "documents")
-    counts = with_token_counts(docs.select("doc_id", "text", "lang", "source"))
-    counts = cut_lineage(counts.withColumn("tokenizer", F.lit(VOCABULARY)))
+    named = docs.select("doc_id", "text", "lang", "source").withColumn("tokenizer", F.lit(VOCABULARY))
+    guess = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / 4).alias("n_tokens")
+    guessed = named.select(*token_counts.GROUP, guess)
+    counts = cut_lineage(with_token_counts(named))
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
     table = f"{checkpoint_dir(spark).rstrip('/')}/token-totals/{uuid.uuid4().hex}"
-    token_counts.commit(token_counts.inserted(counts), table, "load")
+    token_counts.commit(token_counts.inserted(guessed), table, "arrival")
+    token_counts.commit(token_counts.revised(guessed, counts), table, "exact counts")
     token_counts.commit(token_counts.deleted(counts.join(dropped, "doc_id", "left_semi")), table, "exact copies")
-    return token_counts.totals(spark, table)
+    every = token_counts.totals(spark, table, without=["exact copies"])
+    distinct = token_counts.totals(spark, table).withColumnsRenamed(
+        {"documents": "distinct_documents", "tokens": "distinct_tokens"}
+    )
+    both = every.unionByName(distinct, allowMissingColumns=True).groupBy(*token_counts.GROUP)
+    sums = ("documents", "tokens", "distinct_documents", "distinct_tokens")
+    return both.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums))
 
 
 def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -153,10 +164,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
     A document fails outright with fewer than 50 words or more than half of them
     in repeated three-word windows; the others have to lie in the perplexity band
-    of their language, which they alone define.
+    of their language, which they alone define.  The n-gram model learns from each
+    distinct text once, so copies do not make a text more likely.
     """
     docs = read_table(spark, folder, "documents")
-    measured = cut_lineage(perplexity.measure(docs, perplexity.train(docs)))
+    copies = exact_duplicates(docs).where("NOT kept").select("doc_id")
+    model = perplexity.train(join_small(docs, copies, "doc_id", "left_anti"))
+    measured = cut_lineage(perplexity.measure(docs, model))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     bands = perplexity.perplexity_bands(measured.where(~failed))
     judged = perplexity.within_bands(measured, F.broadcast(bands))
@@ -226,10 +240,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     The budget is nine tenths of all tokens, so sources above their target weight shrink.
     """
-    placed = with_domain(docs)
-    counted = cut_lineage(with_token_counts(placed.select("doc_id", "text", *MIX_LEVELS)))
+    placed = with_domain(docs.select("doc_id", "text", "lang", "source"))
+    counted = cut_lineage(with_token_counts(placed))
     plan = mixing.mixture(counted, MIX_LEVELS, MIX_WEIGHTS, share=0.9, max_epochs=1)
-    return mixing.draw(placed, plan, MIX_LEVELS).select(docs.columns)
+    # The documents travel as a whole, so that columns such as "domain" stay as they are.
+    whole = docs.select("doc_id", "lang", "source", F.struct(*docs.columns).alias("document"))
+    return mixing.draw(with_domain(whole), plan, MIX_LEVELS).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP = ("source", "lang", "tokenizer")
-DELTA_SCHEMA = (
-    "source string, lang string, tokenizer string, documents long, tokens long, "
-    "batch string, attempt string, attempt_rows long"
-)
+SUMS_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
+DELTA_SCHEMA = f"{SUMS_SCHEMA}, batch string, attempt string, attempt_rows long"
 
 
 def inserted(counts: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def commit(changes: DataFrame, folder: str, batch: str) -> bool:
         F.coalesce(F.sum(F.col("sign") * F.col("n_tokens")), F.lit(0)).cast("long").alias("tokens"),
     )
     # An empty group marks the batch, so that one without changes is known as well.
-    mark = spark.createDataFrame([(None, None, None, 0, 0)], sums.schema)
+    mark = spark.createDataFrame([(None, None, None, 0, 0)], SUMS_SCHEMA)
     sums = sums.unionByName(mark).persist()
     try:
         sums.select(
@@ -79,9 +77,11 @@ def commit(changes: DataFrame, folder: str, batch: str) -> bool:
     return True
 
 
-def totals(spark: SparkSession, folder: str, by: Sequence[str] = GROUP) -> DataFrame:
-    """Current ``documents`` and ``tokens`` per group, over all committed batches."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(folder)
+def totals(
+    spark: SparkSession, folder: str, by: Sequence[str] = GROUP, without: Sequence[str] = ()
+) -> DataFrame:
+    """Current ``documents`` and ``tokens`` per group, over all committed batches but those ``without``."""
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(folder).where(~F.col("batch").isin(*without))
     counted = deltas.join(_complete_attempts(spark, folder), ["batch", "attempt"], "left_semi")
     sums = counted.groupBy(*by).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return sums.where("documents != 0 OR tokens != 0")

@@ -137,6 +137,19 @@ def test_junk_does_not_widen_the_range(spark, scratch):
     assert len(kept & set(range(400))) >= 396 and not kept - set(range(400))
 
 
+def test_copies_do_not_make_junk_likely(spark, scratch):
+    """Made-up texts, and one junk text with more copies than there are others."""
+    rng = random.Random(5)
+    syllables = ["ka", "lo", "mi", "ten", "sur", "pa", "de", "rin"]
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 3)))
+    texts = [" ".join(word() for _ in range(rng.randint(60, 200))) for _ in range(300)]
+    junk = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz#%&", k=7)) for _ in range(150))
+    rows = [(i, t, "xx") for i, t in enumerate(texts + [junk] * 500)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    kept = {r.doc_id for r in queries.quality_rules(spark, scratch).where("kept").collect()}
+    assert len(kept) >= 296 and kept <= set(range(300))
+
+
 @pytest.mark.parametrize("junk", [0, 500])
 def test_usual_range(junk):
     values = np.sort(np.append(np.random.default_rng(0).normal(5, 0.1, 1000), np.random.default_rng(1).normal(9, 0.01, junk)))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kudos.llm import mixing, packing, token_counts
+from kudos.llm import mixing, packing, queries, token_counts
 from kudos.llm.tokens import VOCABULARY, Encoder, with_token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -168,6 +168,27 @@ def test_totals_follow_changes(spark, scratch):
     assert {tuple(r) for r in token_counts.totals(spark, table, ["source"]).collect()} == {("s", 2, 17), (None, 1, 0)}
 
 
+def test_total_query_counts_every_document(spark, scratch, encode):
+    texts = ["a b c", "a b c", "a b c", None, "", "other text"]
+    groups = [("s", "en"), ("s", "en"), ("t", "en"), (None, None), (None, None), ("s", "de")]
+    rows = [(i, text, lang, source) for i, (text, (source, lang)) in enumerate(zip(texts, groups))]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    n = lambda text: len(encode(text)) // 4
+    assert {tuple(r) for r in queries.token_totals(spark, scratch).collect()} == {
+        ("s", "en", VOCABULARY, 2, 2 * n("a b c"), 0, 0),
+        ("t", "en", VOCABULARY, 1, n("a b c"), 1, n("a b c")),
+        (None, None, VOCABULARY, 2, 0, 1, 0),
+        ("s", "de", VOCABULARY, 1, n("other text"), 1, n("other text")),
+    }
+
+
+def test_mixing_keeps_clashing_columns(spark):
+    rows = [(i, "a b c", "en", "src1", f"domain {i}", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, domain string, epoch int")
+    kept = queries.mixed_sources(spark, docs, "")
+    assert kept.columns == docs.columns and set(map(tuple, kept.collect())) < set(rows) and kept.count() == 36
+
+
 def test_counts_ignore_other_columns(spark):
     docs = spark.createDataFrame([(1, "a b c", 9), (2, None, 9)], "doc_id long, text string, n_tokens long")
     assert [tuple(r) for r in with_token_counts(docs).collect()] == [(1, 3), (2, 0)]
