@@ -237,6 +237,7 @@ def pagerank(
     Every node has an edge, so no rank mass is lost to dangling nodes.  Two
     power steps run per written round, halving the lineage-cut writes.
     """
+    written = Rounds(edges.sparkSession)
     adj = both_directions(cut_lineage(edges))
     strength = adj.groupBy("node").agg(F.sum("weight").alias("s"))
     share = cut_lineage(
@@ -258,8 +259,8 @@ def pagerank(
 
     for _ in range(max_rounds):
         first = power_step(ranks)
-        step = cut_lineage(
-            power_step(first).join(first.withColumnRenamed("rank", "old"), "node")
+        step = written.write(
+            "ranks", power_step(first).join(first.withColumnRenamed("rank", "old"), "node")
         )
         change = step.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("d")
@@ -286,6 +287,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     it is computed from per-(node, value) counts, so a node of large degree
     contributes one row per distinct neighbor value.
     """
+    written = Rounds(edges.sparkSession)
     adj = cut_lineage(both_directions(edges).select("node", "neighbor"))
     core = cut_lineage(adj.groupBy("node").agg(F.count(F.lit(1)).alias("core")))
     for _ in range(max_rounds):
@@ -302,10 +304,11 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .groupBy("node")
             .agg(F.max(F.least("value", "ge")).alias("h"))
         )
-        step = cut_lineage(
+        step = written.write(
+            "core",
             core.join(h, "node").select(
                 "node", F.least("core", "h").alias("core"), F.col("core").alias("old")
-            )
+            ),
         )
         changed = step.where(F.col("core") != F.col("old")).limit(1).count()
         core = step.select("node", "core")
