@@ -3,6 +3,9 @@
 The terms of a text are its words and their first letters, so that inflected
 forms share a term.  The machine weighs each term and, through a short vector
 per term, each pair of terms, such as an insult with the mention of a group.
+
+Terms are chosen before training: those that tell something alone, and words that
+tell nothing alone but do so close to another word.
 """
 
 from __future__ import annotations
@@ -25,10 +28,13 @@ TERM_BUCKETS = 1 << 22
 KNOWN_WORDS = 1 << 18
 
 
+def _term(form: str) -> int:
+    return xxhash.xxh64_intdigest(form) % TERM_BUCKETS
+
+
 def word_terms(word: str) -> set[int]:
     """Hashed terms of one lower-case word: itself and its stems."""
-    forms = {f"={word}"} | {word[:n] for n in STEM_LENGTHS if len(word) >= n}
-    return {xxhash.xxh64_intdigest(form) % TERM_BUCKETS for form in forms}
+    return {_term(f"={word}")} | {_term(word[:n]) for n in STEM_LENGTHS if len(word) >= n}
 
 
 class _Terms(dict):
@@ -119,15 +125,73 @@ def fit(
 
 
 def _term_lists(docs: DataFrame) -> DataFrame:
-    """``(label, terms)`` of ``(label, text)`` rows."""
+    """``(label, terms, words)`` of ``(label, text)`` rows: distinct terms, and the term of each word in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, whole = _Terms(None), {}
+        for batch in batches:
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            words = [WORD.findall(t.lower()) for t in texts]
+            whole = {w: whole.get(w) or _term(f"={w}") for w in set().union(*words)}
+            lists = [[terms.of(t) for t in texts], [[whole[w] for w in row] for row in words]]
+            columns = [pa.array(found, pa.list_(pa.int32())) for found in lists]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["label", "terms", "words"])
+
+    return docs.mapInArrow(run, "label int, terms array<int>, words array<int>")
+
+
+def near_pairs(words: np.ndarray, wanted: np.ndarray, distance: int) -> np.ndarray:
+    """Distinct pairs of different terms at most ``distance`` words apart, each as one number.
+
+    ``wanted`` says for every possible term whether its pairs count.
+    """
+    words = np.where(wanted[words], words, -1).astype(np.int64)
+    keys = [np.zeros(0, np.int64)]
+    for apart in range(1, distance + 1):
+        left, right = words[:-apart], words[apart:]
+        fits = (left >= 0) & (right >= 0) & (left != right)
+        keys.append((np.minimum(left, right) * TERM_BUCKETS + np.maximum(left, right))[fits])
+    return np.unique(np.concatenate(keys))
+
+
+def _pair_counts(lists: DataFrame, frequent: np.ndarray, distance: int, among: np.ndarray | None = None) -> DataFrame:
+    """``(pair, n)``: the number of texts with each near pair, or with each of ``among``."""
+    sent = lists.sparkSession.sparkContext.broadcast((frequent, among))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms(None)
+        frequent, among = sent.value
+        wanted = np.zeros(TERM_BUCKETS, bool)
+        wanted[frequent] = True
         for batch in batches:
-            found = [terms.of(t or "") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["label", "terms"])
+            found = [near_pairs(words.values.to_numpy(), wanted, distance) for words in batch.column(0)]
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            if among is not None:
+                known = np.isin(pairs, among)
+                pairs, n = pairs[known], n[known]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return lists.select("words").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
-    return docs.mapInArrow(run, "label int, terms array<int>")
+
+def paired_terms(
+    lists: DataFrame, terms: np.ndarray, shares: np.ndarray, share: float, distance: int, least_documents: int, least_signal: float
+) -> np.ndarray:
+    """Terms of near pairs whose texts have label 1 more often than the two terms explain.
+
+    ``shares`` has the share of label 1 for each of the sorted ``terms``, and ``share``
+    that of all texts.  Pairs are counted in the texts of label 1 first, and only those
+    in ``least_documents`` of them are counted elsewhere.
+    """
+    with_one = _pair_counts(lists.where("label = 1"), terms, distance).where(F.col("n") >= least_documents).orderBy("pair").toArrow()
+    pairs, ones = (with_one.column(name).to_numpy() for name in ("pair", "n"))
+    others = _pair_counts(lists.where("label = 0"), terms, distance, pairs).toArrow()
+    n = ones.copy()
+    n[np.searchsorted(pairs, others.column("pair").to_numpy())] += others.column("n").to_numpy()
+    members = np.stack(np.divmod(pairs, TERM_BUCKETS))
+    apart = shares[np.searchsorted(terms, members)]
+    explained = np.clip(apart[0] * apart[1] / max(share, 1e-9), share, 1)
+    error = np.sqrt(np.maximum(explained * (1 - explained), max(share * (1 - share), 1e-9)) / n)
+    return np.unique(members[:, ones / n - explained >= least_signal * error])
 
 
 def train(
@@ -136,6 +200,8 @@ def train(
     most_rows: int = 12_000,
     least_documents: int = 8,
     least_signal: float = 4.0,
+    pair_distance: int = 8,
+    least_pair_signal: float = 8.0,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -145,7 +211,10 @@ def train(
     Rows with a null label are left out.  At most ``most_rows`` labels are used, drawn
     at random before any text is read.  Terms count if they occur in
     ``least_documents`` of the texts and their share of label 1 is off the average by
-    ``least_signal`` standard errors, which leaves out chance.
+    ``least_signal`` standard errors, which leaves out chance.  Words that tell nothing
+    alone count too if, at most ``pair_distance`` words from another one, label 1 is
+    more frequent than both explain by ``least_pair_signal`` standard errors; that is
+    more, as there are many more pairs than terms.
     """
     known = labels.where(F.col("label").isNotNull()).select(F.col(id_col).alias("id"), F.col("label").cast("int"))
     # A first cut by hash leaves little more than the sample for the exact limit.
@@ -156,24 +225,27 @@ def train(
     sample = texts.join(F.broadcast(sample), "id")
     lists = cut_lineage(_term_lists(sample.select("label", "text")))
     count, positive = lists.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    rate = positive / max(1, count)
-    error = F.sqrt(F.lit(max(rate * (1 - rate), 1e-9)) / F.col("n"))
-    signal = F.abs(F.col("ones") / F.col("n") - rate) / error
-    telling = (
+    share = positive / max(1, count)
+    counted = (
         lists.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones"))
-        .where((F.col("n") >= least_documents) & (signal >= least_signal))
-        .select("term")
-    )
-    terms = np.sort(np.array([r[0] for r in telling.collect()], np.int64))
+        .where(F.col("n") >= least_documents)
+        .orderBy("term")
+        .toArrow()
+    )  # at most TERM_BUCKETS rows
+    frequent, n, ones = (counted.column(name).to_numpy() for name in ("term", "n", "ones"))
+    error = np.sqrt(max(share * (1 - share), 1e-9) / n)
+    telling = frequent[np.abs(ones / n - share) >= least_signal * error]
+    paired = paired_terms(lists, frequent, ones / n, share, pair_distance, least_documents, least_pair_signal)
+    terms = np.union1d(telling, paired).astype(np.int64)
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.flatnonzero(np.isin(terms, t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["label", "terms"])
 
-    rows = lists.mapInArrow(positions, "label int, terms array<long>").collect()
+    rows = lists.select("label", "terms").mapInArrow(positions, "label int, terms array<long>").collect()
     return fit([r.terms for r in rows], np.array([r.label for r in rows], float), terms, seed=seed)
 
 

@@ -88,3 +88,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(scores) == 504 and len(wrong) <= 5 and not {9000, 9001} & set(wrong)
     assert toxicity.score(docs.limit(0), model).count() == 0
     assert toxicity.score(docs.limit(2), toxicity.train(known, labels.limit(0))).count() == 2
+
+
+def test_pairs_of_harmless_words_are_learned_from_texts(spark):
+    """Label 1 needs two made-up words together, each of which is as common in other texts."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 7)))
+    rows = []
+    for i in range(3000):
+        chosen = sorted(rng.sample(["zorgle", "quixels", "vorpal", "wumpus"], 2))
+        words = [word() for _ in range(rng.randint(5, 60))]
+        at = rng.randrange(len(words))
+        words[at : at + 1] = [chosen[0], word(), chosen[1]]
+        rows.append((i, int(chosen in (["quixels", "zorgle"], ["vorpal", "wumpus"])), " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, label int, text string")
+    model = toxicity.train(docs.where("doc_id < 2500"), docs.select("doc_id", "label"))
+    scores = toxicity.score(docs.where("doc_id >= 2500"), model).collect()
+    right = [(r.toxicity >= 0.5) == bool(rows[r.doc_id][1]) for r in scores]
+    assert len(right) == 500 and sum(right) >= 475
