@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kudos.functions.columns import normalize_board
 from kudos.operators.common import join_per_key
 from kudos.operators.engagement import scored
+from kudos.operators.pairs import group_pairs
 from kudos.session import cut_lineage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -44,20 +45,20 @@ def title_word_lift(posts: DataFrame) -> DataFrame:
 def board_image_flow(posts: DataFrame) -> DataFrame:
     """Images per ordered pair of boards that reached ``from_board`` before ``to_board``.
 
-    An image reaches a board with its first post there.  The join sees one row per
-    image and board, so an image with very many posts is no larger than others.
+    An image reaches a board with its first post there.  Pairs are made from one row
+    per image and board, and an image on very many boards is split among tasks.
     """
-    reached = cut_lineage(
+    reached = (
         posts.where(F.col("board").isNotNull() & F.col("unix_time").isNotNull())
         .groupBy("photo_id", normalize_board("board").alias("board"))
         .agg(F.min("unix_time").alias("reached"))
     )
-    earlier = reached.toDF("photo_id", "from_board", "from_time")
-    later = reached.toDF("photo_id", "to_board", "to_time")
+    # Of two visits of an image, ``src`` is the earlier one.
+    visits = cut_lineage(reached.select("photo_id", F.struct("reached", "board").alias("visit")))
     return (
-        earlier.join(later, "photo_id")
-        .where(F.col("from_time") < F.col("to_time"))
-        .groupBy("from_board", "to_board")
+        group_pairs(visits, ["photo_id"], "visit")
+        .where("src.reached < dst.reached")
+        .groupBy(F.col("src.board").alias("from_board"), F.col("dst.board").alias("to_board"))
         .agg(F.count(F.lit(1)).alias("images"))
     )
 

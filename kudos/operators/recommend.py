@@ -20,6 +20,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kudos.operators.common import join_small
+from kudos.operators.prefix import exclusive_prefix
 from kudos.session import cut_lineage
 
 MIN_RATING = 1.0
@@ -211,18 +213,17 @@ def _popular_movies(users: DataFrame, usable: DataFrame, catalog: DataFrame, k:
 
     Means are shrunk towards 3 stars, so that a single vote does not win.
     """
-    largest = users.agg(F.max("size")).first()[0] or 0
-    mean = ((F.sum("rating") + 30) / (F.count("rating") + 10)).cast("float").alias("score")
-    best = (
+    mean = ((F.sum("rating") + 30) / (F.count("rating") + 10)).cast("float")
+    scores = (
         catalog.join(usable.select("movie_id", "rating"), "movie_id", "left")
         .groupBy("movie_id")
-        .agg(F.coalesce(mean, F.lit(3.0)).cast("float").alias("score"))
-        .orderBy(F.desc("score"), "movie_id")
-        .limit(2**largest + k)
-        .agg(F.collect_list(F.struct("movie_id", "score")))
-        .first()[0]
+        .agg(F.coalesce(mean, F.lit(3.0).cast("float")).alias("score"))
     )
-    movies = F.array(*(F.struct(F.lit(r.movie_id).cast("long").alias("movie_id"), F.lit(r.score).cast("float").alias("score")) for r in best))
-    if not best:
-        return users.select("customer_id", F.lit(0).cast("long").alias("movie_id"), F.lit(0.0).cast("float").alias("score")).limit(0)
-    return users.select("customer_id", F.explode(movies).alias("rec")).select("customer_id", "rec.movie_id", "rec.score")
+    # Scores from 1 to 5 are whole multiples of 2**-23, so this key sorts by falling score, then movie.
+    falling = (F.lit(5.0) - F.col("score").cast("double")) * 2**23
+    key = F.shiftleft(falling.cast("long"), 32) + F.col("movie_id") + 2**31
+    ordered = exclusive_prefix(cut_lineage(scores.select("*", key.alias("key"), F.lit(1).alias("one"))), "key", "one")
+    ranked = ordered.select("movie_id", "score", (F.col("prefix") + 1).alias("place"))
+    places = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.col("size")).cast("long") + k)
+    wanted = users.select("customer_id", F.explode(places).alias("place"))
+    return join_small(wanted, ranked, "place").select("customer_id", "movie_id", "score")

@@ -54,6 +54,14 @@ def test_images_flow_from_the_board_they_reached_first(spark):
     assert sorted(map(tuple, got)) == [("a", "b", 1), ("b", "a", 1), ("b", "c", 1)]
 
 
+def test_flow_of_an_image_on_very_many_boards(spark):
+    """One image reaches 1,500 boards, one after the other but for the last two."""
+    rows = [(1, min(i, 1498), "", f"b{i}", 0, 0, 0) for i in range(1500)] + [(2, i, "", f"b{i}", 0, 0, 0) for i in range(2)]
+    got = audience.board_image_flow(spark.createDataFrame(rows, POST))
+    assert got.agg(F.count("*"), F.sum("images")).first() == (1500 * 1499 // 2 - 1, 1500 * 1499 // 2)
+    assert got.where("from_board = 'b0' AND to_board = 'b1'").first().images == 2
+
+
 def test_neighbours_recommend_what_a_customer_never_rated(spark):
     alike = [(c, m, 5.0) for c in (1, 2, 3) for m in (10, 11)]
     rows = alike + [(2, 12, 4.0), (3, 12, 5.0), (3, 13, 4.5), (1, 13, None), (2, 14, 3.5), (3, 10, 5.0)]

@@ -53,3 +53,13 @@ def test_recommendations_are_unrated_catalogue_movies(spark):
     per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per.where((F.col("n") != 10) | (F.col("r") != 10)).count() == 0
     assert not math.isnan(recs.agg(F.sum("score")).first()[0])
+
+
+def test_customers_without_usable_ratings_get_the_best_means(spark):
+    """Customer 9 rated movies 1 and 2 out of range, so the next best means are left; ties go to the smaller id."""
+    rows = [(c, m, float(r)) for c in (1, 2, 3) for m, r in ((1, 5), (2, 5), (3, 4), (4, 4), (5, 1))]
+    ratings = spark.createDataFrame([*rows, (9, 1, 0.0), (9, 2, None), (9, 1, 99.0)], "customer_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(m,) for m in range(1, 7)], "movie_id long")
+    got = recommend.movie_recommendations(ratings, movies, k=3).where("customer_id = 9").orderBy("rank").collect()
+    assert [(r.rank, r.movie_id) for r in got] == [(1, 3), (2, 4), (3, 6)]
+    assert got[2].score == 3.0
