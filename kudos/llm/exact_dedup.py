@@ -19,13 +19,14 @@ PREFIX_BUCKETS = 1 << 20
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128, hash_all: bool = False
 ) -> DataFrame:
     """``(id_col, keep_id, group_size, kept, text_hash)`` per row of ``docs``.
 
     Rows with identical texts form a group; the one with the largest id is kept.
     ``text_hash`` is the SHA-256 of the text, or null where length or first
-    characters already showed that no other text is equal.  A null text counts
+    characters already showed that no other text is equal; with ``hash_all`` it is
+    never null, at the price of hashing every text.  A null text counts
     as empty.  Rows that repeat an id are judged one by one, and each row with
     the largest id is kept.  Other columns are neither read nor returned.
     """
@@ -48,19 +49,19 @@ def exact_duplicates(
     hashes = cut_lineage(
         rows.withColumn("prefix_bucket", prefix_bucket)
         .join(F.broadcast(prefixes), "prefix_bucket", "left")
-        .select("id", F.when(F.col("survives"), F.sha2("text", 256)).alias("text_hash"))
+        .select("id", "survives", F.when(F.lit(hash_all) | F.col("survives"), F.sha2("text", 256)).alias("text_hash"))
     )
     groups = cut_lineage(
-        hashes.where(F.col("text_hash").isNotNull())
+        hashes.where("survives")
         .groupBy("text_hash")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
-    # Rows without a hash have no partner; kept apart, they do not meet as one null key.
-    alone = hashes.where(F.col("text_hash").isNull()).select(
+    # Other rows have no partner; kept apart, they do not meet as one null key.
+    alone = hashes.where("survives IS NULL").select(
         "id", "text_hash", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
-    judged = hashes.where(F.col("text_hash").isNotNull()).join(groups, "text_hash", "left").select(
+    judged = hashes.where("survives").join(groups, "text_hash", "left").select(
         "id",
         "text_hash",
         F.coalesce("keep_id", "id").alias("keep_id"),

@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, payment cards and international phone numbers are
 found by strict patterns.  Looser patterns propose more candidates, such as phone
 numbers without a country code or written-out addresses.  Simple labelers vote on
-every candidate: how well formed it is, whether it is on a list of placeholders,
-and which words stand next to it.  Expectation-maximisation weighs the labelers
-by how they agree, without any labelled data, and a logistic classifier trained
-on the weighed votes decides about each candidate.
+every candidate: how well formed it is, whether its domain, issuer or country code is
+on a list of those in use, whether it is a placeholder, and which words stand next to
+it.  Expectation-maximisation weighs the labelers by how they agree, without any
+labelled data.  A logistic classifier trained on the weighed votes decides about each
+candidate.  It sees the shape of the candidate and the words around it, not the votes
+on those words, so it also knows words that often stand beside personal data.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +58,26 @@ CONTEXT_WORDS = {
 }
 NUMBER_WORDS = "order invoice isbn serial part version page id ref no nr item bestellung commande pedido".split()
 PLACEHOLDERS = ("example", "localhost", "noreply", "no-reply", "test", "foo", "0000", "1234 5678", "123-4567")
-LABELERS = ("form", "placeholder", "context", "other_number")
+LABELERS = ("form", "listed", "placeholder", "context", "other_number")
+# Labelers whose votes rest on the candidate itself; the classifier sees those too.
+OWN_LABELERS = 3
+FEATURE_BUCKETS = 1 << 14
+
+# Generic top-level domains in wide use; any two letters stand for a country.
+TOP_DOMAINS = frozenset("""
+com org net edu gov mil int info biz name pro mobi app dev online shop site store tech blog cloud email
+""".split())
+# First digits of card numbers by issuing network: Visa, Mastercard, American Express, Discover, JCB, Diners Club, UnionPay, Maestro.
+CARD_ISSUERS = tuple("""
+4 51 52 53 54 55 22 23 24 25 26 27 34 37 6011 644 645 646 647 648 649 65 35
+36 38 39 300 301 302 303 304 305 62 50 56 57 58 63 67
+""".split())
+# Country calling codes of one or two digits, then the first two digits of those with three.
+CALLING_CODES = tuple("""
+1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66
+81 82 84 86 90 91 92 93 94 95 98
+21 22 23 24 25 26 29 35 37 38 42 50 59 67 68 69 80 85 87 88 96 97 99
+""".split())
 
 
 class Span(NamedTuple):
@@ -117,8 +139,30 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, s.kind))
 
 
-def candidates(text: str, strict: list[Span]) -> list[tuple[Span, tuple[int, ...]]]:
-    """Spans of the looser patterns that touch no strict one, with the labelers' votes.
+def _listed(name: str, value: str) -> int:
+    """Vote of the lists of domains, card issuers, calling codes and address ranges in use."""
+    if name == "email":
+        top = re.split(r"[^a-z0-9-]+", value.rstrip(")]} "))[-1]
+        return 1 if top in TOP_DOMAINS or (len(top) == 2 and top.isalpha()) else -1
+    if name == "card":
+        return 1 if value.startswith(CARD_ISSUERS) else -1
+    if name == "ip":  # global addresses start with 2 or 3, and 2001:db8 is for documentation
+        return 1 if re.match("[23][0-9a-f]{3}:", value) and not re.match("2001:0?db8:", value) else -1
+    if value.startswith("00"):
+        return 1 if value[2:].startswith(CALLING_CODES) else -1
+    return 0
+
+
+def _features(name: str, value: str, words: set[str], votes: tuple[int, ...]) -> list[int]:
+    """Hashed features of a candidate: kind, shape, words around it and votes on its own form."""
+    shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", value)) if name != "email" else ""
+    named = [name, f"{name} shape {shape}", *(f"{name} near {w}" for w in words)]
+    named += [f"{name} {labeler} {vote}" for labeler, vote in zip(LABELERS[:OWN_LABELERS], votes)]
+    return sorted({xxhash.xxh64_intdigest(f) % FEATURE_BUCKETS for f in named})
+
+
+def candidates(text: str, strict: list[Span]) -> list[tuple[Span, tuple[int, ...], list[int]]]:
+    """Spans of the looser patterns that touch no strict one, with the labelers' votes and the features.
 
     A vote is 1 (personal), -1 (not) or 0 (no opinion), in the order of ``LABELERS``.
     """
@@ -143,11 +187,12 @@ def candidates(text: str, strict: list[Span]) -> list[tuple[Span, tuple[int, ...
                 form = 1
             votes = (
                 form,
+                _listed(name, value),
                 -1 if any(p in value for p in PLACEHOLDERS) else 0,
                 1 if words & set(CONTEXT_WORDS[name].split()) else 0,
                 -1 if words & set(NUMBER_WORDS) else 0,
             )
-            found.append((Span(m.start(), m.end(), kind), votes))
+            found.append((Span(m.start(), m.end(), kind), votes, _features(name, value, words, votes)))
     return found
 
 
@@ -172,50 +217,45 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 50, prior:
     return chance[:, 1]
 
 
-def _features(kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """One column per kind and per labeler's vote for and against."""
-    return np.hstack([kinds[:, None] == np.arange(len(KINDS)), votes > 0, votes < 0]).astype(float)
+def train(rows: list[list[int]], chances: np.ndarray, rounds: int = 300, rate: float = 0.3, ridge: float = 1e-4) -> np.ndarray:
+    """Weights of the span classifier, the last one its bias, from features and the label model's chances.
 
-
-def train(patterns: list[tuple[int, tuple[int, ...], int]], rounds: int = 300) -> np.ndarray:
-    """Weights of the span classifier, from ``(kind, votes, count)`` of all candidates.
-
-    There are at most ``len(KINDS) * 3 ** len(LABELERS)`` patterns whatever the
-    corpus.  Logistic regression is fitted to the label model's chances.
+    Without any rows, no candidate is accepted.
     """
-    kinds = np.array([p[0] for p in patterns], int)
-    votes = np.array([p[1] for p in patterns], int).reshape(-1, len(LABELERS))
-    counts = np.array([p[2] for p in patterns], float)
-    features = _features(kinds, votes)
-    weights = np.zeros(features.shape[1])
-    if not len(patterns):
+    weights = np.zeros(FEATURE_BUCKETS + 1)
+    if not rows:
         return weights - 1
-    target, share = label_model(votes, counts), counts / counts.sum()
-    for _ in range(rounds):  # Newton steps with a small ridge
-        chance = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (share * (chance - target)) + 1e-3 * weights
-        curve = (features * (share * chance * (1 - chance))[:, None]).T @ features + 1e-3 * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
+    rows = [[*features, FEATURE_BUCKETS] for features in rows]
+    items = np.concatenate(rows)
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    seen = np.full(len(weights), 1e-12)
+    for _ in range(rounds):  # AdaGrad over all rows
+        chance = 1 / (1 + np.exp(-np.bincount(row, weights[items], len(rows))))
+        slope = np.bincount(items, (chance - chances)[row], len(weights)) / len(rows) + ridge * weights
+        seen += slope**2
+        weights -= rate * slope / np.sqrt(seen)
     return weights
 
 
 # In this order spans sort by start, then kind.
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-_FOUND = pa.struct([*_SPAN, ("votes", pa.list_(pa.int32()))])
+_FOUND = pa.struct([*_SPAN, ("votes", pa.list_(pa.int32())), ("features", pa.list_(pa.int32()))])
 _SPAN_TYPE = "struct<start:int,kind:int,end:int>"
-_FOUND_TYPE = "struct<start:int,kind:int,end:int,votes:array<int>>"
+_FOUND_TYPE = "struct<start:int,kind:int,end:int,votes:array<int>,features:array<int>>"
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_candidates: int = 20_000
+) -> DataFrame:
     """``(id_col, strict, learned)`` per row: two lists of spans, each by start and kind.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and ``kind``, a
     position in ``KINDS``.  ``learned`` holds the accepted candidates, none of
     which overlaps a strict span.  A null text has no spans.  Other columns are
     neither read nor returned.
+
+    The labelers are weighed over all candidates; the classifier is then fitted to at
+    most ``most_candidates`` of them, drawn by hash.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +263,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             strict, loose = [], []
             for text in batch.column(1).to_pylist():
                 strict.append(strict_spans(text or ""))
-                loose.append([s._asdict() | {"votes": votes} for s, votes in candidates(text or "", strict[-1])])
+                proposed = candidates(text or "", strict[-1])
+                loose.append([s._asdict() | {"votes": votes, "features": features} for s, votes, features in proposed])
             spans = pa.array([[s._asdict() for s in found] for found in strict], pa.list_(_SPAN))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), spans, pa.array(loose, pa.list_(_FOUND))], [id_col, "strict", "loose"]
@@ -234,25 +275,27 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = cut_lineage(
         narrow.mapInArrow(run, f"`{id_col}` {kind}, strict array<{_SPAN_TYPE}>, loose array<{_FOUND_TYPE}>")
     )
-    patterns = (
-        found.select(F.explode("loose").alias("span"))
-        .groupBy("span.kind", "span.votes")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("kind", "votes")
-        .collect()
-    )
-    weights = train([(r.kind, tuple(r.votes), r.n) for r in patterns]).tolist()
-    labelers = len(LABELERS)
-
-    def accepted(span):
-        total = F.element_at(F.array(*map(F.lit, weights[: len(KINDS)])), span["kind"] + 1)
-        for i in range(labelers):
-            vote = span["votes"][i]
-            total += F.when(vote > 0, weights[len(KINDS) + i]).when(vote < 0, weights[len(KINDS) + labelers + i]).otherwise(0.0)
-        return total > 0
-
-    learned = F.transform(
-        F.filter("loose", accepted),
-        lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")),
-    )
-    return found.select(id_col, "strict", F.array_sort(learned).alias("learned"))
+    spans = found.select(id_col, F.explode("loose").alias("span"))
+    # At most 3 ** len(LABELERS) patterns, whatever the corpus.
+    patterns = spans.groupBy("span.votes").agg(F.count(F.lit(1)).alias("n")).orderBy("votes").collect()
+    votes = np.array([r.votes for r in patterns], int).reshape(-1, len(LABELERS))
+    chances = label_model(votes, np.array([r.n for r in patterns], float))
+    chance_of = {tuple(r.votes): chance for r, chance in zip(patterns, chances)}
+    order = (F.xxhash64(id_col, "span.start", "span.kind"), "span.votes", "span.features")
+    sample = spans.orderBy(*order).limit(most_candidates).select("span.votes", "span.features").collect()
+    weights = train([r.features for r in sample], np.array([chance_of[tuple(r.votes)] for r in sample]))
+    sent = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = sent.value
+        for batch in batches:
+            accepted = [
+                [{k: s[k] for k in Span._fields} for s in loose if weights[s["features"]].sum() + weights[-1] > 0]
+                for loose in batch.column(2).to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(accepted, pa.list_(_SPAN))], [id_col, "strict", "learned"]
+            )
+
+    decided = found.mapInArrow(decide, f"`{id_col}` {kind}, strict array<{_SPAN_TYPE}>, learned array<{_SPAN_TYPE}>")
+    return decided.select(id_col, "strict", F.array_sort("learned").alias("learned"))

@@ -45,9 +45,7 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of identical texts stays, with every text's hash."""
-    docs = read_table(spark, folder, "documents")
-    hashes = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).drop("text_hash").join(hashes, "doc_id")
+    return exact_duplicates(read_table(spark, folder, "documents"), hash_all=True).withColumnRenamed("text_hash", "text_sha256")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

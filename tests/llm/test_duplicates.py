@@ -53,6 +53,9 @@ def test_exact_duplicates(spark):
         digest = hashlib.sha256((text or "").encode()).hexdigest()
         assert got[i].text_hash == digest if len(group) > 1 else got[i].text_hash in (None, digest)
     assert exact_duplicates(docs.limit(0)).count() == 0
+    hashed = [(None, "a"), (None, "b"), (3, "a"), (3, "c"), (3, None)]
+    every = exact_duplicates(spark.createDataFrame(hashed, "doc_id long, text string"), hash_all=True).collect()
+    assert sorted(r.text_hash for r in every) == sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t in hashed)
 
 
 @pytest.mark.parametrize("text", [t or "" for t in ODD_TEXTS[:-2]])

@@ -239,3 +239,24 @@ def test_learned_finds(spark):
     assert sum(len(got[i].learned) for i in range(60, 100)) <= 2
     assert [s.kind for s in got[len(rows) - 1].strict] == [0, 0, 0, 3]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_span_classifier_knows_words_beside_personal_data(spark):
+    """Made-up numbers: "quixel" stands beside phone numbers, "zorgle" beside part numbers."""
+    rows = []
+    for i in range(400):
+        number = f"{200 + i % 700} {300 + 7 * i % 600} {1000 + 13 * i % 9000}"
+        clue = ("call", "part") if i % 8 > 1 else ("", "")  # a quarter of the texts hold no word that a labeler knows
+        rows.append((i, f"{clue[0]} quixel {number} vum" if i % 2 else f"{clue[1]} zorgle {number} vum"))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 400
+    assert all((len(r.learned) == 1) == bool(r.doc_id % 2) for r in found)
+
+
+def test_lists_of_values_in_use():
+    votes = lambda text: [(personal_data.KINDS[s.kind], v[1]) for s, v, _ in personal_data.candidates(text, [])]
+    assert votes("ann (at) site (dot) com") == [("email", 1)]
+    assert votes("ann (at) site (dot) zorgle") == [("email", -1)]
+    assert votes("2001:0db8:0:0:0:0:0:1 or 2a00:1450:1:2:3:4:5:6") == [("ip", -1), ("ip", 1)]
+    assert votes("4111.1111.1111.1111 9111.1111.1111.1111") == [("card", 1), ("card", -1)]
+    assert votes("0049 (30) 1234 5678") == [("phone", 1)]
