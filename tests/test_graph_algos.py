@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from kudos.operators import graph_algos as ga
-from kudos.operators.pairs import group_pairs
+from kudos.operators import pairs
+from kudos.operators.pairs import group_pair_counts, group_pairs
 
 
 def _graph(seed: int = 11):
@@ -155,3 +156,19 @@ def test_group_pairs_any_block_size(spark, block_size):
         (g, a, b) for g, ms in members.items() for a, b in itertools.combinations(sorted(ms), 2)
     )
     assert got == expect
+
+
+@pytest.mark.parametrize("pairs_per_tile,rows_per_block,at_once", [(4_000_000, 2_000_000, 2_000_000), (500, 100, 30)])
+def test_pairs_are_counted_without_being_shuffled(spark, monkeypatch, pairs_per_tile, rows_per_block, at_once):
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", at_once)
+    rows = {(g, m * 10**10) for g in range(20) for m in range(30) if (g * m + m) % (2 + g % 3) == 0}
+    df = spark.createDataFrame(sorted(rows), "g long, m long")
+    expected = Counter((a, b) for g, a in rows for h, b in rows if g == h and a < b)
+    for least in (1, 3):
+        counted = group_pair_counts(df, ["g"], "m", least, pairs_per_tile, rows_per_block)
+        assert {(r.src, r.dst): r["count"] for r in counted.collect()} == {
+            p: n for p, n in expected.items() if n >= least
+        }
+        # Rows are sent once per block, and no shuffle follows the counting.
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
