@@ -21,9 +21,10 @@ from kudos.session import Rounds, checkpoint_dir, cut_lineage
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Adjacency rows ``(node, neighbor, weight)``, each edge in both directions."""
-    fwd = edges.select(F.col("src").alias("node"), F.col("dst").alias("neighbor"), "weight")
-    back = edges.select(F.col("dst").alias("node"), F.col("src").alias("neighbor"), "weight")
-    return fwd.unionByName(back)
+    # One pass: a union would compute the edges twice.
+    forth = F.struct(F.col("src").alias("node"), F.col("dst").alias("neighbor"))
+    back = F.struct(F.col("dst").alias("node"), F.col("src").alias("neighbor"))
+    return edges.select(F.explode(F.array(forth, back)).alias("link"), "weight").select("link.*", "weight")
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
