@@ -9,7 +9,8 @@ The model predicts ``mu + b_movie + b_customer + x_customer . y_movie``:
   the biases leave unexplained.
 
 Everything is distributed: biases are aggregates and ALS is blocked by
-Spark ML.  ALS requires customer and movie ids that fit in 32 bits.
+Spark ML.  ALS takes 32-bit ids only, so where larger ones occur, customers and
+movies are numbered for it.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ class RatingModel:
     """A fitted model; ``save``/``load`` keep it for scoring new pairs later."""
 
     mu: float
-    movie_bias: DataFrame  # movie_id, b_movie
-    customer_bias: DataFrame  # customer_id, b_customer
+    movie_bias: DataFrame  # movie_id, b_movie, movie_no
+    customer_bias: DataFrame  # customer_id, b_customer, customer_no
     factors: ALSModel | None
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -48,12 +49,14 @@ class RatingModel:
             + F.coalesce("b_customer", F.lit(0.0))
         )
         if self.factors is not None:
-            scored = self.factors.transform(scored)
-            raw = raw + F.when(F.isnan("als"), F.lit(0.0)).otherwise(F.col("als"))
+            known = F.col("movie_no").isNotNull() & F.col("customer_no").isNotNull()
+            numbered = scored.withColumn("known", known).fillna(0, ["movie_no", "customer_no"])
+            scored = self.factors.transform(numbered)
+            raw = raw + F.when(F.col("known") & ~F.isnan("als"), F.col("als")).otherwise(F.lit(0.0))
         out = scored.withColumn(
             "prediction", F.least(F.lit(MAX_RATING), F.greatest(F.lit(MIN_RATING), raw))
         )
-        return out.drop("b_movie", "b_customer", "als")
+        return out.drop("b_movie", "b_customer", "movie_no", "customer_no", "known", "als")
 
     def save(self, path: str) -> None:
         spark = self.movie_bias.sparkSession
@@ -79,6 +82,19 @@ class RatingModel:
         )
 
 
+def numbered(facts: DataFrame, id_col: str, number: str) -> DataFrame:
+    """``facts``, one row per id, with a 32-bit ``number`` of each id in the order of the ids.
+
+    It is the id itself where all ids fit.
+    """
+    facts = cut_lineage(facts)
+    low, high = facts.agg(F.min(id_col), F.max(id_col)).first()
+    if low is None or (low >= -(2**31) and high < 2**31):
+        return facts.withColumn(number, F.col(id_col).cast("int"))
+    counted = exclusive_prefix(facts.withColumn("one", F.lit(1)), id_col, "one")
+    return cut_lineage(counted.select(*facts.columns, F.col("prefix").cast("int").alias(number)))
+
+
 def fit_rating_model(
     train: DataFrame,
     shrinkage: float = 5.0,
@@ -96,6 +112,7 @@ def fit_rating_model(
             "b_movie"
         )
     )
+    movie_bias = numbered(movie_bias, "movie_id", "movie_no")
     with_movie = train.join(movie_bias, "movie_id")
     customer_bias = with_movie.groupBy("customer_id").agg(
         (
@@ -103,18 +120,19 @@ def fit_rating_model(
             / (F.count(F.lit(1)) + F.lit(shrinkage))
         ).alias("b_customer")
     )
+    customer_bias = numbered(customer_bias, "customer_id", "customer_no")
     factors = None
     if use_factors:
         residual = with_movie.join(customer_bias, "customer_id").select(
-            F.col("customer_id").cast("int").alias("customer_id"),
-            F.col("movie_id").cast("int").alias("movie_id"),
+            "customer_no",
+            "movie_no",
             (F.col("rating") - F.lit(mu) - F.col("b_movie") - F.col("b_customer")).alias(
                 "residual"
             ),
         )
         als = ALS(
-            userCol="customer_id",
-            itemCol="movie_id",
+            userCol="customer_no",
+            itemCol="movie_no",
             ratingCol="residual",
             rank=rank,
             regParam=reg,
@@ -164,14 +182,21 @@ def movie_recommendations(
     customer's ``r`` rated ones, so customers get lists by the power of two above
     their ``r``.  Customers without a usable rating get the movies of the best mean.
     """
-    catalog = movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    catalog = numbered(
+        movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct(), "movie_id", "movie_no"
+    )
+    customers = numbered(
+        ratings.select("customer_id").where(F.col("customer_id").isNotNull()).distinct(), "customer_id", "customer_no"
+    )
     listed = cut_lineage(
-        ratings.join(catalog, "movie_id", "left_semi").select("customer_id", "movie_id", "rating")
+        ratings.join(catalog, "movie_id")
+        .join(customers, "customer_id")
+        .select("customer_id", "movie_id", "rating", "customer_no", "movie_no")
     )
     usable = in_rating_range(listed)
     model = ALS(
-        userCol="customer_id",
-        itemCol="movie_id",
+        userCol="customer_no",
+        itemCol="movie_no",
         ratingCol="rating",
         rank=rank,
         regParam=reg,
@@ -179,7 +204,7 @@ def movie_recommendations(
         seed=seed,
         coldStartStrategy="drop",
     ).setPredictionCol("score").fit(
-        usable.select(F.col("customer_id").cast("int"), F.col("movie_id").cast("int"), "rating")
+        usable.select("customer_no", "movie_no", "rating")
     )
     rated = listed.select("customer_id", "movie_id").distinct()
     known = usable.select("customer_id").distinct().withColumn("known", F.lit(True))
@@ -190,14 +215,14 @@ def movie_recommendations(
     users = cut_lineage(counts.join(known, "customer_id", "left").select("customer_id", size, "known"))
     candidates = _popular_movies(users.where("known IS NULL"), usable, catalog, k)
     for (size,) in users.where("known").select("size").distinct().orderBy("size").collect():
-        some = users.where(F.col("known") & (F.col("size") == size)).select(F.col("customer_id").cast("int"))
+        some = users.where(F.col("known") & (F.col("size") == size)).join(customers, "customer_id").select("customer_no")
         lists = model.recommendForUserSubset(some, 2**size + k)
         candidates = candidates.unionByName(
-            lists.select(F.col("customer_id").cast("long"), F.explode("recommendations").alias("rec")).select(
-                "customer_id",
-                F.col("rec.movie_id").cast("long").alias("movie_id"),
-                F.col("rec.rating").alias("score"),
-            )
+            lists.join(customers, "customer_no")
+            .select("customer_id", F.explode("recommendations").alias("rec"))
+            .select("customer_id", F.col("rec.movie_no").alias("movie_no"), F.col("rec.rating").alias("score"))
+            .join(catalog, "movie_no")
+            .select("customer_id", "movie_id", "score")
         )
     fresh = candidates.join(rated, ["customer_id", "movie_id"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("movie_id"))
@@ -216,12 +241,12 @@ def _popular_movies(users: DataFrame, usable: DataFrame, catalog: DataFrame, k:
     mean = ((F.sum("rating") + 30) / (F.count("rating") + 10)).cast("float")
     scores = (
         catalog.join(usable.select("movie_id", "rating"), "movie_id", "left")
-        .groupBy("movie_id")
+        .groupBy("movie_id", "movie_no")
         .agg(F.coalesce(mean, F.lit(3.0).cast("float")).alias("score"))
     )
     # Scores from 1 to 5 are whole multiples of 2**-23, so this key sorts by falling score, then movie.
     falling = (F.lit(5.0) - F.col("score").cast("double")) * 2**23
-    key = F.shiftleft(falling.cast("long"), 32) + F.col("movie_id") + 2**31
+    key = F.shiftleft(falling.cast("long"), 32) + F.col("movie_no") + 2**31
     ordered = exclusive_prefix(cut_lineage(scores.select("*", key.alias("key"), F.lit(1).alias("one"))), "key", "one")
     ranked = ordered.select("movie_id", "score", (F.col("prefix") + 1).alias("place"))
     places = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.col("size")).cast("long") + k)

@@ -63,3 +63,27 @@ def test_customers_without_usable_ratings_get_the_best_means(spark):
     got = recommend.movie_recommendations(ratings, movies, k=3).where("customer_id = 9").orderBy("rank").collect()
     assert [(r.rank, r.movie_id) for r in got] == [(1, 3), (2, 4), (3, 6)]
     assert got[2].score == 3.0
+
+
+FAR = 5_000_000_000  # ids above this need 64 bits
+
+
+def _far_ratings(spark):
+    # Made-up ratings.
+    rows = [(c + FAR, m + FAR, float(1 + (c * m) % 5)) for c in range(1, 31) for m in range(1, 21) if (c + 3 * m) % 4]
+    return spark.createDataFrame(rows, "customer_id long, movie_id long, rating double")
+
+
+def test_prediction_takes_ids_beyond_32_bits(spark):
+    ratings = _far_ratings(spark)
+    predicted = recommend.rating_prediction(ratings).collect()
+    assert len(predicted) == ratings.where(recommend.is_test_row()).count()
+    assert all(1 <= r.prediction <= 5 for r in predicted)
+
+
+def test_recommendations_take_ids_beyond_32_bits(spark):
+    ratings = _far_ratings(spark)
+    found = recommend.movie_recommendations(ratings, ratings.select("movie_id").distinct(), k=3).collect()
+    rated = {(r.customer_id, r.movie_id) for r in ratings.collect()}
+    assert len(found) == 30 * 3
+    assert all(r.movie_id > FAR and (r.customer_id, r.movie_id) not in rated for r in found)
