@@ -128,6 +128,22 @@ def test_degree_and_neighbors(edges_df):
         assert sorted(top[v]) == [(i + 1, u, w) for i, (u, w) in enumerate(best)]
 
 
+@pytest.mark.parametrize("rows_at_once", [10, 60, 1_000_000])
+def test_few_edges_of_a_node_leave_a_task(spark, rows_at_once):
+    rng = random.Random(3)
+    links = {tuple(sorted(rng.sample(range(40), 2))): rng.randint(2, 4) for _ in range(600)}
+    edges = spark.createDataFrame([(a, b, w) for (a, b), w in links.items()], "src long, dst long, weight long")
+    ends = [(a, b, w) for (a, b), w in links.items()] + [(b, a, w) for (a, b), w in links.items()]
+    best = {n: sorted((-w, b) for a, b, w in ends if a == n)[:3] for n in range(40)}
+    left = ga.heaviest_by_task(edges.coalesce(1), 3, rows_at_once).collect()
+    found = {n: sorted((-r.weight, r.neighbor) for r in left if r.node == n)[:3] for n in range(40)}
+    assert found == best
+    if rows_at_once > 40:
+        assert len(left) == 3 * 40
+    nothing = edges.where("src < 0")
+    assert ga.top_neighbors(nothing, 3).count() == 0
+
+
 def test_label_propagation_stays_inside_components(edges_df):
     comms = ga.label_propagation(edges_df).collect()
     comps = {r.customer_id: r.component_id for r in ga.connected_components(edges_df).collect()}
