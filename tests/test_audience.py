@@ -71,3 +71,14 @@ def test_neighbours_recommend_what_a_customer_never_rated(spark):
     liked = {(r.movie_id, r.rank): (r.other_movie_id, r.customers, r.similarity) for r in taste.also_liked_movies(ratings).collect()}
     assert liked[12, 1] == (10, 2, pytest.approx(2 / 3)) and liked[10, 1] == (11, 3, 1.0)
     assert (13, 1) not in liked
+
+
+@pytest.mark.parametrize("max_movies", [20_000_000, 0])
+def test_recommendations_are_ranked_where_they_arise(spark, max_movies):
+    rows = [(m, c, 4.0 + (m * c) % 2) for c in range(12) for m in range(40) if (m + c) % (2 + c % 3)]
+    ratings = spark.createDataFrame(rows + rows[:9], "movie_id long, customer_id long, rating double")
+    wide = taste.neighbor_recommendations(ratings, rows_per_task=7, max_broadcast_movies=max_movies)
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, taste.neighbor_recommendations(ratings).collect()))
+    if max_movies:
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("Generate explode")[0]
