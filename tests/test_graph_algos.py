@@ -144,6 +144,14 @@ def test_few_edges_of_a_node_leave_a_task(spark, rows_at_once):
     assert ga.top_neighbors(nothing, 3).count() == 0
 
 
+def test_distances_store_each_edge_once(edges_df, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ga, "cut_lineage", lambda df, cut=ga.cut_lineage: stored.append(cut(df)) or stored[-1])
+    steps = {r.customer_id: r.steps for r in ga.distances(edges_df, 100).collect()}
+    assert steps == {100 + i: i for i in range(61)}
+    assert stored[0].count() == len(_graph())
+
+
 def test_label_propagation_stays_inside_components(edges_df):
     comms = ga.label_propagation(edges_df).collect()
     comps = {r.customer_id: r.component_id for r in ga.connected_components(edges_df).collect()}
