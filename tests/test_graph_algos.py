@@ -196,3 +196,13 @@ def test_pairs_are_counted_without_being_shuffled(spark, monkeypatch, pairs_per_
         # Rows are sent once per block, and no shuffle follows the counting.
         plan = counted._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
+
+
+def test_rows_are_sent_to_few_tasks(spark):
+    rows = [(g, m) for g in range(10) for m in range(40)]
+    counted = group_pair_counts(spark.createDataFrame(rows, "g long, m long"), ["g"], "m", pairs_per_tile=1)
+    blocks = pairs.USUAL_BLOCKS
+    assert blocks <= 16
+    assert counted.rdd.getNumPartitions() == blocks * (blocks + 1) // 2
+    assert {r["count"] for r in counted.collect()} == {10}
+    assert " as int) AS member#" in counted._jdf.queryExecution().analyzed().toString()
