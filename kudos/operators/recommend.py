@@ -15,8 +15,12 @@ movies are numbered for it.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,9 +182,7 @@ def movie_recommendations(
     """Top ``k`` catalogue movies per customer that the customer has not rated.
 
     ALS is fitted to the in-range ratings of catalogue movies and recommends by
-    predicted rating.  Of ``r + k`` candidates at least ``k`` are not among a
-    customer's ``r`` rated ones, so customers get lists by the power of two above
-    their ``r``.  Customers without a usable rating get the movies of the best mean.
+    predicted rating.  Customers without a usable rating get the movies of the best mean.
     """
     catalog = numbered(
         movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct(), "movie_id", "movie_no"
@@ -207,24 +209,16 @@ def movie_recommendations(
         usable.select("customer_no", "movie_no", "rating")
     )
     rated = listed.select("customer_id", "movie_id").distinct()
-    known = usable.select("customer_id").distinct().withColumn("known", F.lit(True))
-    counts = ratings.select("customer_id").distinct().join(
-        rated.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rated")), "customer_id", "left"
+    others = ratings.select("customer_id").distinct().join(usable.select("customer_id").distinct(), "customer_id", "left_anti")
+    counts = others.join(rated, "customer_id", "left").groupBy("customer_id").agg(F.count("movie_id").alias("rated"))
+    size = F.ceil(F.log2(F.col("rated") + 1)).cast("int").alias("size")
+    popular = _popular_movies(cut_lineage(counts.select("customer_id", size)), usable, catalog, k)
+    fresh = popular.join(rated, ["customer_id", "movie_id"], "left_anti").unionByName(
+        best_unrated(model, listed, k)
+        .join(customers, "customer_no")
+        .join(catalog, "movie_no")
+        .select("customer_id", "movie_id", "score")
     )
-    size = F.ceil(F.log2(F.coalesce("rated", F.lit(0)) + 1)).cast("int").alias("size")
-    users = cut_lineage(counts.join(known, "customer_id", "left").select("customer_id", size, "known"))
-    candidates = _popular_movies(users.where("known IS NULL"), usable, catalog, k)
-    for (size,) in users.where("known").select("size").distinct().orderBy("size").collect():
-        some = users.where(F.col("known") & (F.col("size") == size)).join(customers, "customer_id").select("customer_no")
-        lists = model.recommendForUserSubset(some, 2**size + k)
-        candidates = candidates.unionByName(
-            lists.join(customers, "customer_no")
-            .select("customer_id", F.explode("recommendations").alias("rec"))
-            .select("customer_id", F.col("rec.movie_no").alias("movie_no"), F.col("rec.rating").alias("score"))
-            .join(catalog, "movie_no")
-            .select("customer_id", "movie_id", "score")
-        )
-    fresh = candidates.join(rated, ["customer_id", "movie_id"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return (
         fresh.withColumn("rank", F.row_number().over(w))
@@ -233,6 +227,53 @@ def movie_recommendations(
     )
 
 
+def best_unrated(model: ALSModel, listed: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
+    """``(customer_no, movie_no, score)``: the ``k`` best-scored movies that each customer of ``model`` has not rated.
+
+    Customers and movies meet in blocks.  Rated movies (the rows of ``listed``) are left
+    out before the best are chosen, so a customer has about ``k`` rows per block of
+    movies, however many they have rated.  Movies that tie with the last one are kept.
+    """
+    rated = listed.groupBy("customer_no").agg(F.collect_set("movie_no").alias("rated"))
+    customers = model.userFactors.join(rated.withColumnRenamed("customer_no", "id"), "id")
+
+    def blocks(facts: DataFrame, name: str) -> DataFrame:
+        facts = cut_lineage(facts)
+        n = max(1, math.ceil(facts.count() / block_size))
+        lists = facts.groupBy(F.pmod(F.xxhash64("id"), F.lit(n))).agg(F.collect_list(F.struct(*facts.columns)).alias(name))
+        return lists.select(name).repartition(n)
+
+    meetings = blocks(customers, "customers").crossJoin(F.broadcast(blocks(model.itemFactors, "movies")))
+    return meetings.mapInArrow(_best_of_blocks(k), "customer_no int, movie_no int, score float")
+
+
+def _best_of_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def parts(block: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+        rows = block.flatten()
+        ids, factors = rows.field("id").to_numpy(), rows.field("features").flatten().to_numpy()
+        return ids, factors.reshape(len(ids), -1), rows
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            customers, tastes, rows = parts(row.column("customers"))
+            movies, traits, _ = parts(row.column("movies"))
+            scores = tastes @ traits.T
+            rated = rows.field("rated")
+            who, what = np.repeat(np.arange(len(customers)), rated.value_lengths().to_numpy()), rated.flatten().to_numpy()
+            order = np.argsort(movies)
+            at = order[np.minimum(np.searchsorted(movies, what, sorter=order), len(movies) - 1)]
+            here = movies[at] == what
+            scores[who[here], at[here]] = -np.inf
+            last = max(0, len(movies) - k)
+            least = np.partition(scores, last, axis=1)[:, last]
+            # The last digits of a product of matrices vary with its size, so those of the rows kept are added up in order.
+            who, what = np.nonzero((scores >= least[:, None] - 1e-5 * np.abs(least[:, None])) & (scores > -np.inf))
+            exact = np.cumsum(tastes[who] * traits[what], axis=1)[:, -1]
+            yield pa.RecordBatch.from_arrays([customers[who], movies[what], exact], ["customer_no", "movie_no", "score"])
+
+    return best
+
+
 def _popular_movies(users: DataFrame, usable: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """The movies of the best mean for each of ``users``, enough that ``k`` unrated ones remain.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,18 @@ def test_recommendations_take_ids_beyond_32_bits(spark):
     rated = {(r.customer_id, r.movie_id) for r in ratings.collect()}
     assert len(found) == 30 * 3
     assert all(r.movie_id > FAR and (r.customer_id, r.movie_id) not in rated for r in found)
+
+
+def test_few_candidates_are_made_for_busy_customers(spark):
+    """Made-up tastes: customer 1 likes movies of small numbers and has rated all but the last 12 of 100."""
+    factors = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    model = SimpleNamespace(
+        userFactors=factors([(1, [1.0, 0.0]), (2, [0.0, 1.0])]),
+        itemFactors=factors([(m, [float(-m), float(m)]) for m in range(100)]),
+    )
+    listed = spark.createDataFrame([(1, m) for m in range(88)] + [(2, 99), (2, 99)], "customer_no int, movie_no int")
+    for block_size, most in ((1000, 6), (30, 30)):
+        rows = recommend.best_unrated(model, listed, 3, block_size).collect()
+        assert len(rows) <= most
+        best = {c: sorted((-r.score, r.movie_no) for r in rows if r.customer_no == c)[:3] for c in (1, 2)}
+        assert best == {1: [(88, 88), (89, 89), (90, 90)], 2: [(-98, 98), (-97, 97), (-96, 96)]}
