@@ -97,6 +97,17 @@ def test_triangles(edges_df):
     assert got == expect
 
 
+def test_pairs_of_neighbors_stay_in_their_task(spark):
+    size = 70
+    rows = [(a, b, 2) for a, b in itertools.combinations(range(size), 2)] + [(0, size, 2)]
+    counted = ga.triangles(spark.createDataFrame(rows, "src long, dst long, weight long"), block_size=20)
+    through = (size - 1) * (size - 2) // 2
+    assert {r.customer_id: r.triangles for r in counted.collect()} == {n: through if n < size else 0 for n in range(size + 1)}
+    # Only totals per node leave the tasks that look at pairs.
+    plan = counted._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInArrow" in plan and "cell_i" not in plan
+
+
 def test_pagerank(edges_df):
     adj = _adj()
     nodes = sorted(adj)
