@@ -163,6 +163,25 @@ def test_distances_store_each_edge_once(edges_df, monkeypatch):
     assert stored[0].count() == len(_graph())
 
 
+def test_few_votes_leave_a_task(spark):
+    links = [(a, b, 2 + (a * b) % 5) for a, b in itertools.combinations(range(30), 2)]
+    adj = ga.both_directions(spark.createDataFrame(links, "src long, dst long, weight long").coalesce(1))
+    for label in (lambda n: 100 - n, lambda n: n % 3 if n < 20 else n):
+        labels = {n: label(n) for n in range(30)}
+        votes = defaultdict(Counter)
+        for a, b, weight in links:
+            votes[a][labels[b]] += weight
+            votes[b][labels[a]] += weight
+        held = Counter(labels.values())
+        expected = set()
+        for node, scores in votes.items():
+            alone = [(-score, x) for x, score in scores.items() if held[x] == 1]
+            expected |= {(node, x, score) for x, score in scores.items() if held[x] > 1}
+            expected |= {(node, x, -score) for score, x in sorted(alone)[:1]}
+        found = ga.label_votes(adj, spark.createDataFrame(list(labels.items()), "node long, label long"))
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_label_propagation_stays_inside_components(edges_df):
     comms = ga.label_propagation(edges_df).collect()
     comps = {r.customer_id: r.component_id for r in ga.connected_components(edges_df).collect()}
